@@ -224,3 +224,35 @@ def clean(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> tuple[DataFrame, Clean
         n_output_rows=n_output,
     )
     return cleaned, report
+
+
+# The cleaned payments in SQL, for tables where zipcodeOri is constant and
+# zipMerchant is not (the column list depends on that data-dependent choice).
+CLEAN_PAYMENTS_SQL = """
+WITH p AS (
+  SELECT step, customer, age, gender, merchant, zipMerchant, category,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, fraud
+  FROM payments WHERE fraud IS NOT NULL
+),
+fill AS (
+  SELECT
+    (SELECT median(step) FROM p) AS step,
+    (SELECT customer FROM p WHERE customer IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS customer,
+    (SELECT age FROM p WHERE age IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS age,
+    (SELECT gender FROM p WHERE gender IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS gender,
+    (SELECT merchant FROM p WHERE merchant IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS merchant,
+    (SELECT zipMerchant FROM p WHERE zipMerchant IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS zipMerchant,
+    (SELECT category FROM p WHERE category IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS category,
+    (SELECT median(amount) FROM p) AS amount
+)
+SELECT CAST(coalesce(p.step, fill.step) AS DOUBLE) AS step,
+       coalesce(p.customer, fill.customer) AS customer,
+       coalesce(p.age, fill.age) AS age,
+       coalesce(p.gender, fill.gender) AS gender,
+       coalesce(p.merchant, fill.merchant) AS merchant,
+       coalesce(p.zipMerchant, fill.zipMerchant) AS zipMerchant,
+       coalesce(p.category, fill.category) AS category,
+       coalesce(p.amount, fill.amount) AS amount,
+       p.fraud
+FROM p, fill
+"""
