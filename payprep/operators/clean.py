@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from payprep.config import DEFAULT_ROLES, Roles
 from payprep.functions import is_missing, nan_to_null
 from payprep.operators import profile as prof
-from payprep.operators.stats import exact_medians, exact_modes, exact_modes_and_medians
+from payprep.operators.stats import exact_modes_and_medians, exact_medians, exact_modes
 
 FILL_REPORT_SCHEMA = StructType(
     [
@@ -107,18 +107,13 @@ def _numeric_columns(df: DataFrame, exclude: set[str]) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
-def _gather(df: DataFrame, cols: list[str]) -> tuple[dict[str, int], dict[str, int]]:
-    """Missing counts and distinct estimates of ``cols`` in one pass."""
-    if not cols:
-        return {}, {}
-    exprs = []
+def _gather(df: DataFrame, cols: list[str]) -> tuple[dict[str, int], int]:
+    """Missing counts of ``cols`` (null, or NaN in floating columns) and the row count."""
+    exprs = [F.count(F.lit(1)).alias("n_rows")]
     for c in cols:
-        dtype = df.schema[c].dataType
-        exprs.append(F.count_if(is_missing(F.col(c), dtype)).alias("m__" + c))
-        value = nan_to_null(F.col(c)) if isinstance(dtype, (DoubleType, FloatType)) else F.col(c)
-        exprs.append(F.approx_count_distinct(value).alias("d__" + c))
+        exprs.append(F.count_if(is_missing(F.col(c), df.schema[c].dataType)).alias("m__" + c))
     row = df.agg(*exprs).first()
-    return {c: int(row["m__" + c]) for c in cols}, {c: int(row["d__" + c]) for c in cols}
+    return {c: int(row["m__" + c]) for c in cols}, int(row["n_rows"])
 
 
 def _apply_fills(df: DataFrame, fills: dict[str, object], widen: set[str]) -> DataFrame:
@@ -144,9 +139,9 @@ def impute_mode(
     stays null. Returns the filled table and (column_name, fill_value, n_filled).
     """
     cols = columns if columns is not None else _string_columns(df, set(exclude))
-    missing, estimate = _gather(df, cols)
+    missing, n_rows = _gather(df, cols)
     todo = [c for c in cols if missing[c] > 0]
-    fills = exact_modes(df, todo, estimate)
+    fills = exact_modes(df, todo, n_rows=n_rows)
     return _apply_fills(df, fills, set()), _fill_report(df.sparkSession, fills, missing)
 
 
@@ -160,72 +155,85 @@ def impute_median(
     (column_name, fill_value, n_filled).
     """
     cols = columns if columns is not None else _numeric_columns(df, set(exclude))
-    missing, estimate = _gather(df, cols)
+    missing, n_rows = _gather(df, cols)
     todo = [c for c in cols if missing[c] > 0]
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in todo]) if todo else df
-    fills = exact_medians(values, todo, estimate)
+    fills = exact_medians(values, todo, n_rows=n_rows)
     return _apply_fills(df, fills, set(todo)), _fill_report(df.sparkSession, fills, missing)
 
 
 def clean(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> tuple[DataFrame, CleanReport]:
     """The batch cleaning job; returns the cleaned table and its report.
 
-    Key columns (``roles.key`` and ``roles.extra_keys``) pass through untouched
-    and are never filled.
+    Two aggregate passes gather every statistic: the first counts rows and
+    missing values (over all rows and over labelled rows) and decides the
+    constant candidates by min = max; the second computes the fill values of
+    the columns that need one. Key columns (``roles.key``, ``roles.copy`` and
+    ``roles.extra_keys``) pass through untouched and are never filled.
     """
     spark = df.sparkSession
     keys = {roles.key, roles.copy, *roles.extra_keys}
     df = nan_to_null_columns(df)
 
-    # Pass 1 over the input: row count, missing values per column, and, for the
-    # rows that keep their label, missing values and distinct estimates.
     labelled = F.col(roles.label).isNotNull()
     cols = [c for c in df.columns if c not in keys]
-    exprs = [F.count(F.lit(1)).alias("n_rows")]
+    candidates = [c for c in roles.constant_candidates if c in df.columns]
+    exprs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(labelled).alias("n_labelled")]
     for c in cols:
         exprs.append(F.count_if(F.col(c).isNull()).alias("m__" + c))
         exprs.append(F.count_if(F.col(c).isNull() & labelled).alias("ml__" + c))
-        exprs.append(F.approx_count_distinct(F.when(labelled, F.col(c))).alias("d__" + c))
+    for c in candidates:
+        exprs.append(F.min(c).alias("lo__" + c))
+        exprs.append(F.max(c).alias("hi__" + c))
     stats = df.agg(*exprs).first()
     n_rows = int(stats["n_rows"])
+    n_labelled = int(stats["n_labelled"]) if roles.label in df.columns else n_rows
     input_nulls = {c: int(stats["m__" + c]) for c in cols}
 
-    table_profile = prof.table_profile(df, n_rows)
-    null_profile = prof.null_profile_from_counts(spark, input_nulls)
-
-    # Pass 2: exact distinct counts of the constant-column candidates.
-    out, dropped_report = drop_constant_columns(df, roles.constant_candidates)
-    dropped = set(df.columns) - set(out.columns)
-
-    out = drop_null_labels(out, roles.label)
+    # At most one distinct non-null value: all null, or min equal to max.
+    dropped = [c for c in candidates if stats["lo__" + c] is None or stats["lo__" + c] == stats["hi__" + c]]
+    out = df.drop(*dropped)
+    if roles.label in out.columns:
+        out = drop_null_labels(out, roles.label)
     remaining = [c for c in cols if c not in dropped and c != roles.label]
     missing = {c: int(stats["ml__" + c]) for c in remaining}
-    estimate = {c: int(stats["d__" + c]) for c in remaining}
-    n_output = n_rows - int(stats["m__" + roles.label]) if roles.label in cols else n_rows
 
     strings = [c for c in _string_columns(out, keys) if c in remaining and missing[c] > 0]
     numbers = [c for c in _numeric_columns(out, keys) if c in remaining and missing[c] > 0]
-
-    # Pass 3: fill values, one aggregate for every column of modest cardinality.
     fill_source = out.select(
         *[F.col(c).cast("double").alias(c) if c in numbers else F.col(c) for c in strings + numbers]
     )
-    modes, medians = exact_modes_and_medians(fill_source, strings, numbers, estimate)
+    modes, medians = exact_modes_and_medians(fill_source, strings, numbers, n_rows=n_labelled)
     fills: dict[str, object] = {**modes, **medians}
-    # Keep the report in column order.
     fills = {c: fills[c] for c in out.columns if c in fills}
     cleaned = _apply_fills(out, fills, set(numbers))
     report = CleanReport(
-        table_profile=table_profile,
-        null_profile=null_profile,
-        dropped_columns=dropped_report,
+        table_profile=prof.table_profile(df, n_rows),
+        null_profile=prof.null_profile_from_counts(spark, input_nulls),
+        # Exact distinct counts for the report; computed only if it is read.
+        dropped_columns=constant_column_report_lazy(df, candidates),
         fills=_fill_report(spark, fills, missing),
         n_input_rows=n_rows,
-        n_output_rows=n_output,
+        n_output_rows=n_labelled,
     )
     return cleaned, report
 
 
+def constant_column_report_lazy(df: DataFrame, candidates: list[str]) -> DataFrame:
+    """(column_name, n_distinct, dropped) as a plan, evaluated when consumed."""
+    if not candidates:
+        return df.sparkSession.createDataFrame([], prof.CONSTANT_REPORT_SCHEMA)
+    counts = df.agg(*[F.count_distinct(c).alias(c) for c in candidates])
+    stacked = counts.select(
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_distinct")) for c in candidates]
+            )
+        ).alias("r")
+    ).select("r.column_name", "r.n_distinct")
+    return stacked.withColumn("dropped", F.col("n_distinct") <= 1)
+
+
 # The cleaned payments in SQL, for tables where zipcodeOri is constant and
 # zipMerchant is not (the column list depends on that data-dependent choice).
 CLEAN_PAYMENTS_SQL = """

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct values up to which one aggregate buffer per column is acceptable.
-IN_AGGREGATE_DISTINCT_LIMIT = 200_000
+# A column with at most this many rows cannot have more distinct values, so
+# the row count alone can settle the choice without estimating cardinality.
+IN_AGGREGATE_DISTINCT_LIMIT = 2_000_000
 
 # Distinct values up to which the final exact ranking of a narrowed range runs.
 RANKING_DISTINCT_LIMIT = 200_000
@@ -34,43 +36,62 @@ def approx_distinct(df: DataFrame, cols: list[str]) -> dict[str, int]:
 
 
 def exact_modes(
-    df: DataFrame, cols: list[str], distinct_estimate: dict[str, int] | None = None
+    df: DataFrame,
+    cols: list[str],
+    distinct_estimate: dict[str, int] | None = None,
+    n_rows: int | None = None,
 ) -> dict[str, object]:
     """Most frequent non-null value per column; ties go to the smallest value.
 
     Strings compare in binary order, which is Spark's own string order.
     An all-null column has mode ``None``.
     """
-    modes, _ = exact_modes_and_medians(df, cols, [], distinct_estimate)
+    modes, _ = exact_modes_and_medians(df, cols, [], distinct_estimate, n_rows)
     return modes
 
 
 def exact_medians(
-    df: DataFrame, cols: list[str], distinct_estimate: dict[str, int] | None = None
+    df: DataFrame,
+    cols: list[str],
+    distinct_estimate: dict[str, int] | None = None,
+    n_rows: int | None = None,
 ) -> dict[str, float | None]:
     """Exact median of the non-null values of each numeric column.
 
     An even count gives the mean of the two middle values; an all-null column
     gives ``None``. NaN must already be null.
     """
-    _, medians = exact_modes_and_medians(df, [], cols, distinct_estimate)
+    _, medians = exact_modes_and_medians(df, [], cols, distinct_estimate, n_rows)
     return medians
 
 
+def _small_columns(
+    df: DataFrame, cols: list[str], distinct_estimate: dict[str, int] | None, n_rows: int | None
+) -> set[str]:
+    if n_rows is not None and n_rows <= IN_AGGREGATE_DISTINCT_LIMIT:
+        return set(cols)
+    est = dict(distinct_estimate or {})
+    est.update(approx_distinct(df, [c for c in cols if c not in est]))
+    return {c for c in cols if est[c] <= IN_AGGREGATE_DISTINCT_LIMIT}
+
+
 def exact_modes_and_medians(
     df: DataFrame,
     mode_cols: list[str],
     median_cols: list[str],
     distinct_estimate: dict[str, int] | None = None,
+    n_rows: int | None = None,
 ) -> tuple[dict[str, object], dict[str, float | None]]:
-    """Modes of some columns and medians of others, sharing one pass where possible."""
+    """Modes of some columns and medians of others, sharing passes where possible.
+
+    Columns that may hold more distinct values than one aggregate buffer
+    should take get the distributed plans: one grouped count for all such
+    string columns, and the exact selection for each such numeric column.
+    """
     cols = list(dict.fromkeys([*mode_cols, *median_cols]))
     if not cols:
         return {}, {}
-    est = dict(distinct_estimate or {})
-    unknown = [c for c in cols if c not in est]
-    est.update(approx_distinct(df, unknown))
-    small = {c for c in cols if est[c] <= IN_AGGREGATE_DISTINCT_LIMIT}
+    small = _small_columns(df, cols, distinct_estimate, n_rows)
     exprs = [F.mode(c, deterministic=True).alias("mo__" + c) for c in mode_cols if c in small]
     exprs += [
         F.median(F.col(c).cast("double")).alias("me__" + c) for c in median_cols if c in small
@@ -87,23 +108,34 @@ def exact_modes_and_medians(
                 if c in small
             }
         )
-    for c in mode_cols:
-        if c not in small:
-            top = (
-                df.where(F.col(c).isNotNull())
-                .groupBy(c)
-                .count()
-                .orderBy(F.desc("count"), F.asc(c))
-                .limit(1)
-                .collect()
-            )
-            modes[c] = top[0][c] if top else None
+    large_modes = [c for c in mode_cols if c not in small]
+    if large_modes:
+        modes.update(grouped_modes(df, large_modes))
     for c in median_cols:
         if c not in small:
             medians[c] = _median_by_selection(df.select(F.col(c).cast("double").alias("x")))
     return modes, medians
 
 
+def grouped_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:
+    """Modes of several string columns with one grouped count.
+
+    Each row becomes (column, value) pairs; partial aggregation counts them
+    inside each task, so a value held by a large share of rows sends one row
+    per task, and a column with a billion distinct values is spread over the
+    shuffle rather than held in one buffer.
+    """
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cols])
+        ).alias("p")
+    ).select("p.k", "p.v").where(F.col("v").isNotNull())
+    counts = pairs.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("k").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v"))).alias("m"))
+    found = {r["k"]: r["m"]["v"] for r in best.collect()}
+    return {c: found.get(c) for c in cols}
+
+
 def _median_by_selection(values: DataFrame) -> float | None:
     values = values.where(F.col("x").isNotNull())
     n = values.count()
