@@ -23,7 +23,8 @@ from payprep.plans import preprocess as pre
 from payprep.session import new_run_dir
 from payprep.sources import landing
 from payprep.sources.staging import stage_once as _stage_once
-from payprep.sources.tables import read_table
+from payprep.sources.tables import read_table, table_path
+from payprep.streaming import feed as fs
 
 ROLES = DEFAULT_ROLES
 
@@ -336,8 +337,47 @@ def preprocess_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.split
 
 
+# Streaming jobs over the feed; each runs over everything delivered so far.
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.read_feed(spark, table_path(tables_dir, "payment_feed"))
+
+
+def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_dedup_deliveries")
+    return fs.dedup_to_table(_feed_stream(spark, tables_dir), f"{out}/events", f"{out}/checkpoint")
+
+
+def stream_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_class_distribution")
+    return fs.class_distribution_stream(_feed_stream(spark, tables_dir), f"{out}/checkpoint")
+
+
+def stream_daily_counts_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_daily_counts_late")
+    return fs.daily_counts_with_late(_feed_stream(spark, tables_dir), f"{out}/checkpoint")
+
+
+def stream_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_null_profile")
+    return fs.null_profile_stream(_feed_stream(spark, tables_dir), f"{out}/checkpoint")
+
+
+def stream_encode_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_encode_scale")
+    return fs.encode_scale_stream(
+        _feed_stream(spark, tables_dir),
+        read_table(spark, tables_dir, "vocab_state"),
+        read_table(spark, tables_dir, "scaler_state"),
+        f"{out}/encoded",
+        f"{out}/checkpoint",
+        ROLES.categorical,
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "DEFAULT_ROLES", "TRANSACTION_COLUMNS",
     "cln", "feat", "prof", "rep", "smp", "pre", "landing", "ROLES", "new_run_dir", "read_table",
-    "approx_median_fill", "amount_quantiles", "top_merchants",
+    "approx_median_fill", "amount_quantiles", "top_merchants", "fs", "table_path",
 }]
