@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from payprep.config import DEFAULT_ROLES, TRANSACTION_COLUMNS
 from payprep.operators import clean as cln
 from payprep.operators import features as feat
+from payprep.operators import graph
 from payprep.operators import profile as prof
 from payprep.operators import reports as rep
 from payprep.operators import sampling as smp
@@ -337,6 +338,48 @@ def preprocess_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.split
 
 
+# The payment graph.
+
+
+def customer_merchant_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.payment_edges(_payments(spark, tables_dir))
+
+
+def _staged_edges(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    out = new_run_dir(spark, job)
+    return _stage_once(customer_merchant_edges(spark, tables_dir), f"{out}/edges")
+
+
+def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.node_degrees(customer_merchant_edges(spark, tables_dir))
+
+
+def payment_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.pagerank(_staged_edges(spark, tables_dir, "payment_graph_pagerank"))
+
+
+def payment_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.connected_components(_staged_edges(spark, tables_dir, "payment_graph_components"))
+
+
+def community_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.label_propagation(_staged_edges(spark, tables_dir, "community_detection"))
+
+
+def node_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.random_projection_embeddings(_staged_edges(spark, tables_dir, "node_embeddings"))
+
+
+def graph_features_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    encoded, _, _ = feat.encode_and_scale(_cleaned(spark, tables_dir), ROLES)
+    rows = encoded.select("customer", "merchant", *feat.feature_names(encoded, ROLES), ROLES.label)
+    joined = graph.attach_node_features(rows)
+    return joined.select(
+        "customer", "merchant", *feat.feature_names(encoded, ROLES), ROLES.label,
+        "customer_degree", "merchant_degree", "customer_n", "merchant_n",
+    )
+
+
 # Streaming jobs over the feed; each runs over everything delivered so far.
 
 
@@ -379,5 +422,5 @@ def stream_encode_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "DEFAULT_ROLES", "TRANSACTION_COLUMNS",
     "cln", "feat", "prof", "rep", "smp", "pre", "landing", "ROLES", "new_run_dir", "read_table",
-    "approx_median_fill", "amount_quantiles", "top_merchants", "fs", "table_path",
+    "approx_median_fill", "amount_quantiles", "top_merchants", "fs", "table_path", "graph",
 }]
