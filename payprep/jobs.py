@@ -20,6 +20,7 @@ from payprep.operators import reports as rep
 from payprep.operators import sampling as smp
 from payprep.operators.approx import approx_median_fill, amount_quantiles, top_merchants
 from payprep.operators.rowid import assign_row_ids as _assign_row_ids
+from payprep.plans import model
 from payprep.plans import preprocess as pre
 from payprep.session import new_run_dir
 from payprep.sources import landing
@@ -380,6 +381,69 @@ def graph_features_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Fraud models.
+
+
+def _model_rows(spark: SparkSession, tables_dir: str, out: str, with_graph: bool) -> tuple[DataFrame, list[str]]:
+    cleaned, _ = pre.clean_and_stage(_payments(spark, tables_dir), out, ROLES)
+    encoded, vocab, scaler = feat.encode_and_scale(cleaned, ROLES)
+    names = feat.feature_names(encoded, ROLES)
+    rows = encoded.select(ROLES.key, "customer", "merchant", *names, ROLES.label)
+    if with_graph:
+        rows = model.with_graph_features(rows)
+        names = names + list(model.GRAPH_FEATURES)
+    return rows, names
+
+
+def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "fraud_classifier")
+    rows, names = _model_rows(spark, tables_dir, out, with_graph=False)
+    trained = model.train_and_test(rows, names, ROLES, name="baseline", model_dir=f"{out}/model")
+    _stage_once(trained.metrics.coalesce(1), f"{out}/metrics")
+    return trained.scored_test
+
+
+def graph_enhanced_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "graph_enhanced_classifier")
+    rows, names = _model_rows(spark, tables_dir, out, with_graph=True)
+    trained = model.train_and_test(rows, names, ROLES, name="graph_enhanced", model_dir=f"{out}/model")
+    _stage_once(trained.metrics.coalesce(1), f"{out}/metrics")
+    return trained.scored_test
+
+
+def baseline_vs_graph_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both models on the same held-out rows: AUC, precision and recall at 0.5."""
+    out = new_run_dir(spark, "baseline_vs_graph_comparison")
+    rows, names = _model_rows(spark, tables_dir, out, with_graph=True)
+    rows = _stage_once(rows, f"{out}/rows")
+    base_names = [n for n in names if n not in model.GRAPH_FEATURES]
+    base = model.train_and_test(rows, base_names, ROLES, name="baseline")
+    enhanced = model.train_and_test(rows, names, ROLES, name="graph_enhanced")
+    return base.metrics.unionByName(enhanced.metrics)
+
+
+def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_scoring")
+    vocab, size, scaler = _stored_state(spark, tables_dir)
+    stats = {r["column_name"]: (r["mean"], r["scale"]) for r in scaler.collect()}
+    cleaned, _ = pre.clean_and_stage(_payments(spark, tables_dir), out, ROLES)
+    encoded = feat.scale(feat.encode(cleaned, vocab, ROLES.categorical, False, size), stats)
+    names = feat.feature_names(encoded, ROLES)
+    trained = model.train_full(model.fill_features(encoded, names), names, ROLES)
+    trained.save(f"{out}/model")
+    return fs.score_stream(
+        _feed_stream(spark, tables_dir),
+        model.load(f"{out}/model"),
+        vocab,
+        size,
+        stats,
+        names,
+        f"{out}/scores",
+        f"{out}/checkpoint",
+        ROLES.categorical,
+    )
+
+
 # Streaming jobs over the feed; each runs over everything delivered so far.
 
 
@@ -422,5 +486,5 @@ def stream_encode_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "DEFAULT_ROLES", "TRANSACTION_COLUMNS",
     "cln", "feat", "prof", "rep", "smp", "pre", "landing", "ROLES", "new_run_dir", "read_table",
-    "approx_median_fill", "amount_quantiles", "top_merchants", "fs", "table_path", "graph",
+    "approx_median_fill", "amount_quantiles", "top_merchants", "fs", "table_path", "graph", "model",
 }]

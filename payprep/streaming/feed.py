@@ -214,3 +214,38 @@ def encode_scale_stream(
     )
     run_to_completion(query)
     return feed.sparkSession.read.parquet(table_dir)
+
+
+def score_stream(
+    feed: DataFrame,
+    model,
+    vocab: DataFrame,
+    vocab_size: int,
+    stats: dict[str, tuple[float, float]],
+    features: list[str],
+    table_dir: str,
+    checkpoint_dir: str,
+    categorical: tuple[str, ...] = ("age", "gender", "category"),
+    key: str = "event_id",
+) -> DataFrame:
+    """Score each distinct event once with a model loaded before the query starts.
+
+    Rows are encoded with the stored state; gaps never stop scoring (see
+    :func:`payprep.plans.model.fill_features`). Scores are appended to a
+    Parquet table with exactly-once file-sink semantics.
+    """
+    from payprep.plans.model import fill_features, score
+
+    events = dedup_events(feed)
+    encoded = feat.scale(feat.encode(events, vocab, categorical, False, vocab_size), stats)
+    scored = score(model, fill_features(encoded.select(key, *features), features)).select(key, "score")
+    query = (
+        scored.writeStream.format("parquet")
+        .option("path", table_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
+    return feed.sparkSession.read.parquet(table_dir)
