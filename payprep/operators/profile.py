@@ -112,21 +112,27 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return _spark(df).createDataFrame([(c, int(row[c])) for c in cols], DISTINCT_SCHEMA)
 
 
+# Estimated distinct counts up to which a column is counted exactly instead.
+EXACT_DISTINCT_CUTOFF = 10_000
+
+
 def approx_distinct_counts(
     df: DataFrame, cols: list[str] | None = None, exact_up_to: int = 100
 ) -> DataFrame:
     """Estimated distinct non-null values per column, within 5% relative error.
 
-    HyperLogLog++ with a 1% target error does the counting in one pass with a
-    fixed-size sketch per column. Columns whose estimate is small are counted
-    exactly, which for them is cheap, so small counts are always exact.
+    HyperLogLog++ with a 2% relative standard error (4096 registers) does the
+    counting in one pass with a fixed-size sketch per column, so the 5% bound
+    sits beyond three standard errors. Columns whose estimate is modest are
+    then counted exactly, which for them is cheap, so counts up to the exact
+    bound are never estimates.
     """
     cols = list(df.columns) if cols is None else cols
     values = {c: (nan_to_null(F.col(c)) if is_floating(df, c) else F.col(c)) for c in cols}
-    row = df.agg(*[F.approx_count_distinct(values[c], 0.01).alias(c) for c in cols]).first()
+    row = df.agg(*[F.approx_count_distinct(values[c], 0.02).alias(c) for c in cols]).first()
     estimates = {c: float(row[c]) for c in cols}
-    # A cutoff well above the bound keeps columns near it exact as well.
-    small = [c for c in cols if estimates[c] <= 4 * exact_up_to]
+    # A cutoff far above the bound keeps every column near it exact as well.
+    small = [c for c in cols if estimates[c] <= max(EXACT_DISTINCT_CUTOFF, 4 * exact_up_to)]
     if small:
         exact = df.agg(*[F.count_distinct(values[c]).alias(c) for c in small]).first()
         for c in small:
