@@ -34,12 +34,14 @@ def assign_row_ids(df: DataFrame, id_col: str = "row_id", cols: list[str] | None
     """
     cols = list(df.columns) if cols is None else cols
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    bucket = F.shiftrightunsigned(F.xxhash64(*[F.col(c) for c in cols]), 64 - BUCKET_BITS)
-    in_bucket = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(
+    # Ordering by the full hash first compares longs almost always; the row
+    # values only break the rare tie between different rows of equal hash.
+    in_bucket = Window.partitionBy("_bucket").orderBy("_h", *cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = (
-        distinct.withColumn("_bucket", bucket)
+        distinct.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+        .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS))
         .withColumn("_start", F.sum("_n").over(in_bucket) - F.col("_n"))
         .withColumn(
             "_start",
@@ -71,6 +73,6 @@ def assign_row_ids(df: DataFrame, id_col: str = "row_id", cols: list[str] | None
         )
         .drop("_chunk")
     )
-    expanded = few.unionByName(many)
+    expanded = few.unionByName(many).drop("_h")
     row_id = F.shiftleft(F.col("_bucket"), OFFSET_BITS) + F.col("_start") + F.col("_occ")
     return expanded.select(row_id.alias(id_col), *cols)

@@ -70,13 +70,31 @@ def clean_and_stage(
             "dropped_columns": report.dropped_columns,
             "fills": report.fills,
         },
+        "cleaning",
     )
     return cleaned, report
 
 
-def _stage_reports(out_dir: str, frames: dict[str, DataFrame]) -> None:
-    for name, frame in frames.items():
-        stage_once(frame.coalesce(1), f"{out_dir}/reports/{name}")
+def _stage_reports(out_dir: str, frames: dict[str, DataFrame], name: str) -> DataFrame:
+    """Write several small reports as one table of (report, position, row as JSON).
+
+    One write job instead of one per report; each report keeps its own columns
+    inside the JSON text, and ``payprep.plans.preprocess.read_report`` turns a
+    report back into its own DataFrame.
+    """
+    parts = [
+        frame.select(F.lit(key).alias("report"), F.to_json(F.struct(*frame.columns)).alias("row"))
+        for key, frame in frames.items()
+    ]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return stage_once(combined.coalesce(1), f"{out_dir}/reports/{name}")
+
+
+def read_report(reports: DataFrame, name: str, schema: str) -> DataFrame:
+    """One report out of a staged report table, with its own columns."""
+    return reports.where(F.col("report") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
 
 
 def run_preprocessing(
@@ -125,15 +143,19 @@ def run_preprocessing(
         balanced = smp.undersample(features, roles.label, [roles.key], seed, counts)
         keys = [roles.key]
         balanced_counts = under_counts
+    # The split counts rows per hash bucket before it writes; keeping the
+    # balanced rows avoids computing the resampling twice.
+    balanced = balanced.persist()
     split = smp.stratified_split(
         balanced, roles.label, keys, test_size, seed, counts=balanced_counts
     )
     split = stage_once(split, f"{out_dir}/split", partition_by=["split"])
+    balanced.unpersist()
     quotas, n_train, n_test = smp.split_quotas(balanced_counts, test_size)
     report_frames["split_sizes"] = spark.createDataFrame(
         [("train", n_train), ("test", n_test)], "split string, n_rows bigint"
     )
-    _stage_reports(out_dir, report_frames)
+    _stage_reports(out_dir, report_frames, "balance")
     ordered = split.select(*keys, *names, roles.label, "split")
     return PreprocessResult(
         cleaned=cleaned,
