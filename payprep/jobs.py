@@ -392,7 +392,8 @@ def _model_rows(spark: SparkSession, tables_dir: str, out: str, with_graph: bool
     if with_graph:
         rows = model.with_graph_features(rows)
         names = names + list(model.GRAPH_FEATURES)
-    return rows, names
+    # Splitting, training and evaluation each read these rows; stage them once.
+    return _stage_once(rows, f"{out}/model_rows"), names
 
 
 def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,7 +416,6 @@ def baseline_vs_graph_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     """Both models on the same held-out rows: AUC, precision and recall at 0.5."""
     out = new_run_dir(spark, "baseline_vs_graph_comparison")
     rows, names = _model_rows(spark, tables_dir, out, with_graph=True)
-    rows = _stage_once(rows, f"{out}/rows")
     base_names = [n for n in names if n not in model.GRAPH_FEATURES]
     base = model.train_and_test(rows, base_names, ROLES, name="baseline")
     enhanced = model.train_and_test(rows, names, ROLES, name="graph_enhanced")

@@ -113,7 +113,7 @@ def train_and_test(
     train.unpersist()
     if model_dir:
         model.save(model_dir)
-    scored = score(model, test).select(roles.key, roles.label, "score")
+    scored = score(model, test).select(roles.key, roles.label, "score").persist()
     return TrainedModel(model, features, scored, evaluate(scored, roles.label, name))
 
 
