@@ -140,3 +140,52 @@ def approx_distinct_counts(
     return _spark(df).createDataFrame(
         [(c, estimates[c]) for c in cols], APPROX_DISTINCT_SCHEMA
     )
+
+
+# Missing values per column of the payments table, in SQL.
+NULL_PROFILE_SQL = """
+SELECT * FROM (
+SELECT 'step' AS column_name, CAST(count(*) FILTER (WHERE step IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'customer' AS column_name, CAST(count(*) FILTER (WHERE customer IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'age' AS column_name, CAST(count(*) FILTER (WHERE age IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'gender' AS column_name, CAST(count(*) FILTER (WHERE gender IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'zipcodeOri' AS column_name, CAST(count(*) FILTER (WHERE zipcodeOri IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'merchant' AS column_name, CAST(count(*) FILTER (WHERE merchant IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'zipMerchant' AS column_name, CAST(count(*) FILTER (WHERE zipMerchant IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'category' AS column_name, CAST(count(*) FILTER (WHERE category IS NULL) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'amount' AS column_name, CAST(count(*) FILTER (WHERE amount IS NULL OR isnan(amount)) AS BIGINT) AS n_null FROM payments
+UNION ALL
+SELECT 'fraud' AS column_name, CAST(count(*) FILTER (WHERE fraud IS NULL) AS BIGINT) AS n_null FROM payments
+) WHERE n_null > 0
+"""
+
+# Exact distinct non-missing values per column of the payments table, in SQL.
+DISTINCT_COUNTS_SQL = """
+SELECT 'step' AS column_name, CAST(count(DISTINCT step) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'customer' AS column_name, CAST(count(DISTINCT customer) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'age' AS column_name, CAST(count(DISTINCT age) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'gender' AS column_name, CAST(count(DISTINCT gender) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'zipcodeOri' AS column_name, CAST(count(DISTINCT zipcodeOri) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'merchant' AS column_name, CAST(count(DISTINCT merchant) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'zipMerchant' AS column_name, CAST(count(DISTINCT zipMerchant) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'category' AS column_name, CAST(count(DISTINCT category) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'amount' AS column_name, CAST(count(DISTINCT CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS BIGINT) AS n_distinct FROM payments
+UNION ALL
+SELECT 'fraud' AS column_name, CAST(count(DISTINCT fraud) AS BIGINT) AS n_distinct FROM payments
+"""

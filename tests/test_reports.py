@@ -102,3 +102,11 @@ def test_approx_reports_within_bounds(spark, sf001):
             at_most = sum(1 for a in amounts if a <= v)
             assert below <= (qq + 0.01) * m and at_most >= (qq - 0.01) * m
         assert [p[1] for p in picked] == sorted(p[1] for p in picked)
+
+
+def test_profile_sql_matches(spark, sf001):
+    from payprep.operators import profile
+
+    con = duck(sf001)
+    assert rows_of(jobs.null_profile(spark, sf001)) == duck_rows(con, profile.NULL_PROFILE_SQL)
+    assert rows_of(jobs.distinct_counts(spark, sf001)) == duck_rows(con, profile.DISTINCT_COUNTS_SQL)
