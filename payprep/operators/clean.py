@@ -264,3 +264,12 @@ SELECT CAST(coalesce(p.step, fill.step) AS DOUBLE) AS step,
        p.fraud
 FROM p, fill
 """
+
+
+# The decision on the two postcode columns, in SQL.
+DROP_CONSTANT_COLUMNS_SQL = """
+SELECT 'zipcodeOri' AS column_name, CAST(count(DISTINCT zipcodeOri) AS BIGINT) AS n_distinct,
+       count(DISTINCT zipcodeOri) <= 1 AS dropped FROM payments
+UNION ALL
+SELECT 'zipMerchant', CAST(count(DISTINCT zipMerchant) AS BIGINT), count(DISTINCT zipMerchant) <= 1 FROM payments
+"""

@@ -245,3 +245,16 @@ def materialize_small(df: DataFrame, limit: int = LOCAL_STATE_ROWS) -> tuple[Dat
         return df.sparkSession.createDataFrame(rows, df.schema), len(rows)
     stored = df.checkpoint(eager=True)
     return stored, stored.count()
+
+
+def vocabulary_sql(cleaned_sql: str) -> str:
+    """The vocabulary of a cleaned table given as SQL: codes in binary order from 0."""
+    return f"""
+WITH c AS ({cleaned_sql}),
+v AS (SELECT 'age' AS column_name, coalesce(age, 'nan') AS value FROM c
+      UNION SELECT 'gender', coalesce(gender, 'nan') FROM c
+      UNION SELECT 'category', coalesce(category, 'nan') FROM c)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS BIGINT) AS code
+FROM v
+"""

@@ -210,3 +210,38 @@ def split_then_fit(
     return train_balanced.select(*cols, F.lit("train").alias("split")).unionByName(
         test_rows.select(*cols, F.lit("test").alias("split"))
     )
+
+
+def _oversampled_split_sql(cleaned_sql: str) -> str:
+    # Class sizes after oversampling (all equal to the largest), the split's
+    # test size ceil(0.2 * n) in doubles, and per-class training quotas by
+    # floor plus largest remainder, ties to the lower label.
+    return f"""
+WITH c AS ({cleaned_sql}),
+k AS (SELECT fraud, count(*) AS n_c FROM c GROUP BY fraud),
+o AS (SELECT fraud, (SELECT max(n_c) FROM k) AS n_c FROM k),
+t AS (SELECT sum(n_c) AS n, sum(n_c) - CAST(ceil(CAST(0.2 AS DOUBLE) * sum(n_c)) AS BIGINT) AS n_train FROM o),
+q AS (SELECT o.fraud, o.n_c, (o.n_c * t.n_train) // t.n AS base, (o.n_c * t.n_train) % t.n AS rem,
+             t.n, t.n_train FROM o, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, fraud) AS rk,
+             n_train - sum(base) OVER () AS leftover FROM q)
+SELECT fraud, n_c, base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS n_train_c FROM r
+"""
+
+
+def split_sizes_sql(cleaned_sql: str) -> str:
+    return f"""
+WITH s AS ({_oversampled_split_sql(cleaned_sql)})
+SELECT 'train' AS split, CAST(sum(n_train_c) AS BIGINT) AS n_rows FROM s
+UNION ALL
+SELECT 'test', CAST(sum(n_c - n_train_c) AS BIGINT) FROM s
+"""
+
+
+def class_counts_by_split_sql(cleaned_sql: str) -> str:
+    return f"""
+WITH s AS ({_oversampled_split_sql(cleaned_sql)})
+SELECT 'train' AS split, CAST(fraud AS INTEGER) AS fraud, CAST(n_train_c AS BIGINT) AS n_rows FROM s
+UNION ALL
+SELECT 'test', CAST(fraud AS INTEGER), CAST(n_c - n_train_c AS BIGINT) FROM s
+"""

@@ -110,3 +110,17 @@ def test_profile_sql_matches(spark, sf001):
     con = duck(sf001)
     assert rows_of(jobs.null_profile(spark, sf001)) == duck_rows(con, profile.NULL_PROFILE_SQL)
     assert rows_of(jobs.distinct_counts(spark, sf001)) == duck_rows(con, profile.DISTINCT_COUNTS_SQL)
+
+
+def test_cleaning_and_split_sql_match(spark, sf001):
+    from payprep.operators import clean, features
+    from payprep.plans import preprocess
+
+    con = duck(sf001)
+    cleaned = clean.CLEAN_PAYMENTS_SQL
+    assert rows_of(jobs.drop_constant_columns(spark, sf001)) == duck_rows(con, clean.DROP_CONSTANT_COLUMNS_SQL)
+    assert rows_of(jobs.label_vocabulary(spark, sf001)) == duck_rows(con, features.vocabulary_sql(cleaned))
+    assert rows_of(jobs.split_sizes(spark, sf001)) == duck_rows(con, preprocess.split_sizes_sql(cleaned))
+    assert rows_of(jobs.class_counts_by_split(spark, sf001)) == duck_rows(
+        con, preprocess.class_counts_by_split_sql(cleaned)
+    )
