@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import labelled, license_scan, mixing, quality_model, quality_rules, toxicity, url_filter, vector_search
+from payprep.llm import labelled, license_scan, mixing, near_duplicates, quality_model, quality_rules, toxicity, url_filter, vector_search
 from payprep.llm.stages import table
 
 # At most so many labelled documents teach a classifier.
 QUALITY_EXAMPLES = 8_000
 TOXICITY_EXAMPLES = 12_000
+# So many documents marked as good stand for trusted text beside the whole corpus.
+TRUSTED_EXAMPLES = 50_000
 # Metadata that the quality model may use beside the text.
 METADATA = ("n_chars",)
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -35,7 +37,7 @@ def score_quality(spark: SparkSession, folder: str, docs: DataFrame | None = Non
 def judge_quality_rules(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
     """Repetition rules, then how likely each document is in trusted text against the whole corpus."""
     docs = table(spark, folder, "documents") if docs is None else docs
-    trusted = quality_rules.trusted_documents(docs, table(spark, folder, "labels"))
+    trusted = quality_rules.trusted_documents(docs, table(spark, folder, "labels"), TRUSTED_EXAMPLES)
     return quality_rules.judge(docs, quality_rules.log_ratios(trusted, F.col("trusted")))
 
 
@@ -73,8 +75,9 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     raise NotImplementedError
 
 
-def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def find_near_duplicates(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents") if docs is None else docs, 75)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
