@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import labelled, license_scan, mixing, near_duplicates, quality_model, quality_rules, toxicity, url_filter, vector_search
+from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity, url_filter, vector_search
 from payprep.llm.stages import table
 
 # At most so many labelled documents teach a classifier.
@@ -15,6 +17,7 @@ TOXICITY_EXAMPLES = 12_000
 TRUSTED_EXAMPLES = 50_000
 # Metadata that the quality model may use beside the text.
 METADATA = ("n_chars",)
+TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -71,8 +74,11 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
 
 
-def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def pack_sequences(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """Every document's tokens placed in sequences of 2048, with a checksum of each piece."""
+    docs = table(spark, folder, "documents") if docs is None else docs
+    pieces = packing.tokenised(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def find_near_duplicates(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
