@@ -1,11 +1,58 @@
-"""From crawled documents to packed training sequences."""
+"""From crawled documents to packed training sequences, stage by stage.
+
+Every stage takes the documents that the one before it kept, is written as
+Parquet, and is read again by the next, so a run can go on from the last
+complete stage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-STAGES: list = []
+from payprep.llm import mixing, near_duplicates, quality_model, quality_rules, queries
+from payprep.llm.stages import staged, table
+
+
+def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the quality classifier takes for bad text."""
+    machine = queries.quality_machine(spark, sf_dir, docs)
+    return quality_model.score(docs, machine, queries.METADATA, tuple(docs.columns)).where("predicted = 1").select(docs.columns)
+
+
+def by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that repeat themselves or read unlike trusted text."""
+    ratios = queries.trusted_ratios(spark, sf_dir, docs)
+    return quality_rules.judge(docs, ratios, columns=tuple(docs.columns)).where("kept").select(docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every group of near copies."""
+    groups = staged(near_duplicates.near_duplicates(docs, queries.SIMILAR_PERCENT), "groups")
+    return near_duplicates.without(docs, groups.where("not kept"))
+
+
+def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Bring the sources to their weights; a document can occur up to three times."""
+    return mixing.mixed_documents(docs, queries.SOURCE_WEIGHTS)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place every document's tokens in sequences."""
+    return queries.packed(docs)
+
+
+STAGES = [
+    ("quality classifier", good_text),
+    ("quality rules", by_rules),
+    ("near duplicates", without_near_copies),
+    ("source mixing", mixed),
+    ("sequence packing", packed),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Apply all stages to the documents of a folder."""
+    docs = table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

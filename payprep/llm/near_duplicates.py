@@ -40,6 +40,7 @@ BASE = 1.01  # ratio of neighbouring register values
 LATEST = np.log(REGISTERS) + 5  # points later than this, over the set's size, are not drawn
 UNLIKELY = 12.0  # a pair is dropped when the threshold is e**12 times less likely than the best fit
 BLOCK = 512
+BITS = 1 << 26
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +148,28 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataF
     return joined.mapInArrow(run, "a long, b long")
 
 
+def possibly_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``possible`` to documents: false only for ids that are not ``wanted``.
+
+    Ids are hashed to the bits of a bitmap of fixed size, 8 MB, which is
+    broadcast. So most texts need not be moved to be told apart by id.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0
+    joined = docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit) == F.col("_bucket"), "left")
+    return joined.select(*docs.columns, F.coalesce(hit, F.lit(False)).alias("possible"))
+
+
+def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``removed``, with their own columns."""
+    marked = possibly_in(docs, removed)
+    unsure = marked.where("possible").join(removed.select("doc_id"), "doc_id", "left_anti")
+    return marked.where("not possible").select(docs.columns).unionByName(unsure.select(docs.columns))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of (a, b) whose full sets share at least ``percent`` of their union.
 
@@ -161,7 +184,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             bounds = pa.array(np.searchsorted(of, np.arange(part.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(bounds, pa.array(hashes.view(np.int64)))], names=["doc_id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = possibly_in(docs.select("doc_id", "text"), wanted).where("possible").join(wanted, "doc_id", "left_semi")
     sets = staged(texts.mapInArrow(run, "doc_id long, shingles array<long>"), "sets")
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     both = F.size(F.array_intersect("x", "y"))
@@ -174,6 +197,11 @@ def _within_bands(members: DataFrame, nodes: DataFrame, similarity: float) -> Da
     ``members`` holds (band, value, doc_id, component). A large group is cut
     into blocks, and every two blocks meet in a task of their own.
     """
+    # So few equal registers fail the test of likelihood whatever the sizes.
+    share = np.arange(1, REGISTERS) / REGISTERS
+    against = REGISTERS * (share * np.log(share / similarity) + (1 - share) * np.log((1 - share) / (1 - similarity))) if similarity < 1 else np.full(REGISTERS - 1, np.inf)
+    least_equal = int(np.count_nonzero((share < similarity) & (against > UNLIKELY + 2)))
+
     sizes = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(sizes, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -181,16 +209,22 @@ def _within_bands(members: DataFrame, nodes: DataFrame, similarity: float) -> Da
     met = met.join(nodes.select("doc_id", "n_shingles", "bands"), "doc_id").select("band", "value", "low", "high", "block", "doc_id", "component", "n_shingles", "bands")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        registers = np.stack(rows["bands"].to_numpy()).astype(np.int64).view(np.uint16).reshape(-1, REGISTERS)
+        bands = np.stack(rows["bands"].to_numpy()).astype(np.int64)
+        registers = bands.view(np.uint16).reshape(-1, REGISTERS)
         ids, component, size, block = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
-        one_block = rows["low"].iloc[0] == rows["high"].iloc[0]
-        found = []
-        for i in range(len(rows)):
-            j = np.flatnonzero((component != component[i]) & (ids > ids[i]) & (one_block | (block != block[i])))
-            if len(j):
-                j = j[~unlikely(np.broadcast_to(registers[i], (len(j), REGISTERS)), registers[j], np.full(len(j), size[i], float), size[j].astype(float), similarity)]
-                found.append(np.column_stack([np.full(len(j), ids[i]), ids[j]]))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+        one, other = np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
+        equal = np.zeros((len(one), len(other)), dtype=np.uint8)
+        for r in range(REGISTERS):
+            equal += registers[one, r][:, None] == registers[other, r]
+        near = (equal >= least_equal) & (component[one][:, None] != component[other])
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            near &= ids[one][:, None] < ids[other]
+        for earlier in range(int(rows["band"].iloc[0])):  # pairs that meet there are compared there
+            near &= bands[one, earlier][:, None] != bands[other, earlier]
+        i, j = np.nonzero(near)
+        i, j = one[i], other[j]
+        out = unlikely(registers[i], registers[j], size[i].astype(float), size[j].astype(float), similarity)
+        return pd.DataFrame({"a": np.minimum(ids[i], ids[j])[~out], "b": np.maximum(ids[i], ids[j])[~out]})
 
     return met.groupBy("band", "value", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
@@ -210,9 +244,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = staged(rows.where("n_shingles > 0").join(classes.where("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "nodes")
 
     banded = nodes.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    members = staged(banded.join(shared.select("band", "value", "first"), ["band", "value"]), "members")
-    stars = members.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(banded.join(shared, ["band", "value"]), "members")
+    # An original agrees with its edited copies more often than they do with
+    # each other, so the member with the most company represents a group.
+    company = staged(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
+    centres = members.join(company, "doc_id").groupBy("band", "value").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("centre"))
+    stars = members.join(centres, ["band", "value"]).where("doc_id != centre")
+    stars = stars.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     links = staged(confirmed(staged(likely_pairs(stars, nodes, similarity), "likely"), docs, percent), "links")
     components = staged(connected_components(links, folder), "components")
 

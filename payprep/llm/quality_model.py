@@ -160,19 +160,20 @@ def train(sample: DataFrame, metadata: tuple[str, ...] = ()) -> Machine:
     return fit(rows, np.asarray(got["label"], dtype=np.float64), size)
 
 
-def score(docs: DataFrame, machine: Machine, metadata: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, score) for every document: the chance, 0 to 1, that it is good text.
+def score(docs: DataFrame, machine: Machine, metadata: tuple[str, ...] = (), columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """(*columns, score, predicted) for every document.
 
-    A null text counts as empty and is scored by its structure. Repeated rows
-    are scored each. Columns other than those named are not read.
+    ``score`` is the chance, 0 to 1, that it is good text. A null text counts
+    as empty and is scored by its structure. Repeated rows are scored each.
     """
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(SPACES)
         for part in slices(batches):
             x = features(part.column("text"), [part.column(c) for c in metadata], splitter)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(machine.score(x).astype(np.float64))], names=["doc_id", "score"])
+            scores = pa.array(machine.score(x).astype(np.float64))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), scores], names=[*columns, "score"])
 
-    columns = docs.select("doc_id", "text", *metadata)
-    return columns.mapInArrow(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, score double").withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
-    )
+    read = docs.select(*dict.fromkeys([*columns, "text", *metadata]))
+    fields = ", ".join(f"`{c}` {read.schema[c].dataType.simpleString()}" for c in columns)
+    return read.mapInArrow(run, f"{fields}, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -78,8 +78,8 @@ def log_ratios(docs: DataFrame, trusted: Column) -> list[float]:
     return out
 
 
-def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document with its counts, ``likelihood`` and ``kept``.
+def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``columns`` of every document with its counts, ``likelihood`` and ``kept``.
 
     ``ratios`` become a constant of the query. A null text counts as empty: it
     has no words and fails the rules.
@@ -97,18 +97,24 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
 
     of_words = let(words_of(text), lambda w: let(hashes_of(w), lambda h: let(pairs_of(h), lambda p: of_grams(w, h, p))))
     rows = docs.select(
-        "doc_id", of_words.alias("w"), F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.struct(*columns).alias("document"), of_words.alias("w"), F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return (
-        rows.select("doc_id", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words", "w.likelihood")
+        rows.select("document.*", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words", "w.likelihood")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood") >= threshold))
     )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, trusted): whether people marked the document as good text."""
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    return docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", F.col("good").isNotNull().alias("trusted"))
+def trusted_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(text, trusted) for every document.
+
+    Trusted are those that people marked as good text, ``most`` at the most,
+    drawn by a hash of their id. Only these ids are broadcast, so texts stay
+    where they are read.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    marked = docs.select("doc_id", "text").join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
+    return marked.select("text", F.col("good").isNotNull().alias("trusted"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity, url_filter, vector_search
+from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity, url_filter, vector_search, warc
 from payprep.llm.stages import table
 
 # At most so many labelled documents teach a classifier.
@@ -18,6 +18,7 @@ TRUSTED_EXAMPLES = 50_000
 # Metadata that the quality model may use beside the text.
 METADATA = ("n_chars",)
 TOKENIZER = "word_bpe_49k.json"
+SIMILAR_PERCENT = 75
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -28,20 +29,33 @@ URL_RULES = (
 )
 
 
-def score_quality(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+def quality_held_out() -> Column:
+    return labelled.remainder("doc_id", 3) == 1
+
+
+def quality_machine(spark: SparkSession, folder: str, docs: DataFrame) -> quality_model.Machine:
+    """The quality model, taught by the labels that are not held out."""
+    labels = table(spark, folder, "labels")
+    return quality_model.train(labelled.sample_labelled(docs, labels, "quality", ~quality_held_out(), QUALITY_EXAMPLES, ("text", *METADATA)), METADATA)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is good text. A third of the labels is held out."""
-    docs = table(spark, folder, "documents") if docs is None else docs
-    held_out = labelled.remainder("doc_id", 3) == 1
-    sample = labelled.sample_labelled(docs, table(spark, folder, "labels"), "quality", ~held_out, QUALITY_EXAMPLES, ("text", *METADATA))
-    scored = quality_model.score(docs, quality_model.train(sample, METADATA), METADATA)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    docs = table(spark, folder, "documents")
+    scored = quality_model.score(docs, quality_machine(spark, folder, docs), METADATA)
+    return scored.select("doc_id", quality_held_out().alias("held_out"), "score", "predicted")
 
 
-def judge_quality_rules(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Repetition rules, then how likely each document is in trusted text against the whole corpus."""
-    docs = table(spark, folder, "documents") if docs is None else docs
+def trusted_ratios(spark: SparkSession, folder: str, docs: DataFrame) -> list[float]:
+    """How much likelier words are in documents marked as good than in all."""
     trusted = quality_rules.trusted_documents(docs, table(spark, folder, "labels"), TRUSTED_EXAMPLES)
-    return quality_rules.judge(docs, quality_rules.log_ratios(trusted, F.col("trusted")))
+    return quality_rules.log_ratios(trusted, F.col("trusted"))
+
+
+def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition rules, then how likely each document is in trusted text against the whole corpus."""
+    docs = table(spark, folder, "documents")
+    return quality_rules.judge(docs, trusted_ratios(spark, folder, docs))
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,17 +88,21 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
 
 
-def pack_sequences(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048, with a checksum of each piece."""
-    docs = table(spark, folder, "documents") if docs is None else docs
+    return packed(table(spark, folder, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
     pieces = packing.tokenised(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def find_near_duplicates(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
-    return near_duplicates.near_duplicates(table(spark, folder, "documents") if docs is None else docs, 75)
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), SIMILAR_PERCENT)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Archive every page, make the archives readable by offset, and read them back."""
+    return warc.archive_and_read(table(spark, folder, "pages"))
