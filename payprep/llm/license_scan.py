@@ -151,7 +151,7 @@ def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, names: dict[str
             hits = np.flatnonzero(index.words[at] == words.hashes)
             scores = np.zeros(n)
             starts = np.flatnonzero(np.concatenate([[True], np.diff(of[hits]) != 0])) if len(hits) else hits
-            for i, j in zip(starts, np.append(starts[1:], len(hits)), strict=True):
+            for i, j in zip(starts, np.append(starts[1:], len(hits))[: len(starts)], strict=True):
                 text = of[hits[i]]
                 own = slice(words.first[text], words.first[text + 1])
                 found = match_notices(words.hashes[own], hits[i:j] - own.start, at[hits[i:j]], index)

@@ -10,6 +10,7 @@ grows with the corpus.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +30,8 @@ NEARLY_FULL = 8  # free places that are not worth another round
 FAN_IN = 8  # tasks whose leftovers meet in one
 PASSED_ON = 4096  # sequences that a task passes on at the most
 TASK_PIECES = 200_000  # pieces packed together in the first round
-_CACHED = 400_000
+_CACHED = 600_000  # encoded words that a task remembers
+_ENCODED = 5_000  # words encoded at once
 
 
 def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = 0) -> DataFrame:
@@ -45,17 +47,20 @@ def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
         definition = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         encoder = Tokenizer.from_str(definition)
         known: dict[str, bytes] = {"": b""}
         last = np.array([end], dtype="<u4").tobytes()
-        for part in slices(batches):
+        for part in slices(batches, most=1 << 20):
             texts = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
             new = list(set().union(*texts) - known.keys())
             if len(known) + len(new) > _CACHED:
                 known = {"": b""}
                 new = list(set().union(*texts) - known.keys())
-            for word, encoded in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+            for i in range(0, len(new), _ENCODED):
+                words = new[i : i + _ENCODED]
+                for word, encoded in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False), strict=True):
+                    known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
             rows = []
             for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + last

@@ -161,7 +161,8 @@ def normalise(archives: DataFrame, folder: str, to: str) -> DataFrame:
                     out.write("".join(f"{o} {n}\n" for o, n in zip(offsets, lengths, strict=True)).encode())
                 yield pa.RecordBatch.from_pydict({"archive": [new] * len(offsets), "offset": pa.array(offsets, pa.int64()), "length": pa.array(lengths, pa.int64())})
 
-    return archives.repartition("archive").mapInArrow(run, "archive string, offset long, length long")
+    # A task an archive; a fixed number keeps small ones from being joined.
+    return archives.repartition(max(1, archives.count()), "archive").mapInArrow(run, "archive string, offset long, length long")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
