@@ -82,7 +82,7 @@ def test_components_on_payments_match_union_find(spark, sf0001):
 
 def test_communities_and_embeddings_cover_every_node(spark):
     edges = _edge_frame(spark, [("C1", "M1"), ("C2", "M1"), ("C3", "M2"), ("C4", "M2"), ("C1", "M2")])
-    comm = graph.label_propagation(edges, rounds=4).collect()
+    comm = graph.label_propagation(edges).collect()
     assert {r.node for r in comm} == {"C1", "C2", "C3", "C4", "M1", "M2"}
     emb = graph.random_projection_embeddings(edges).collect()
     assert len(emb) == 6 and all(len(r.embedding) == 16 for r in emb)
@@ -90,6 +90,23 @@ def test_communities_and_embeddings_cover_every_node(spark):
     assert all(n == pytest.approx(1.0) or n == 0.0 for n in norms)
 
 
+def test_dense_groups_joined_by_a_thin_edge_stay_apart(spark):
+    groups = [("C1 C2 C3", "M1 M2"), ("C4 C5 C6", "M3 M4")]
+    pairs = [(c, m) for customers, merchants in groups for c in customers.split() for m in merchants.split()]
+    edges = graph.payment_edges(_edge_frame(spark, pairs * 3 + [("C1", "M3")]).selectExpr("customer", "merchant", "0 AS fraud", "1.0D AS amount"))
+    found: dict[str, set[str]] = {}
+    for r in graph.label_propagation(edges).collect():
+        found.setdefault(r.community, set()).add(r.node)
+    assert sorted(map(sorted, found.values())) == [["C1", "C2", "C3", "M1", "M2"], ["C4", "C5", "C6", "M3", "M4"]]
+
+
+def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
+    chain = [(f"C{i // 2 + i % 2:04d}", f"M{i // 2:04d}") for i in range(1000)]
+    star = [(f"C9{i:04d}", "M9999") for i in range(2000)]
+    got = graph.connected_components(_edge_frame(spark, chain + star)).groupBy("component", "size").count().collect()
+    assert sorted((r.component, r["size"], r["count"]) for r in got) == [("C0000", 1001, 1001), ("C90000", 2001, 2001)]
+
+
 def test_graph_features_join_counts(spark, sf001):
     out = jobs.graph_features_join(spark, sf001)
     cleaned = jobs.clean_payments(spark, sf001)
