@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ BASE = 1.01  # ratio of neighbouring register values
 LATEST = np.log(REGISTERS) + 5  # points later than this, over the set's size, are not drawn
 UNLIKELY = 12.0  # a pair is dropped when the threshold is e**12 times less likely than the best fit
 BLOCK = 512
+PAIRS = 1 << 16  # compared at once in a task
 BITS = 1 << 26
 
 
@@ -191,42 +191,72 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return joined.where((100 + percent) * both >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
 
+def _run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the end of its run of equal values in all ``columns``."""
+    rows = np.arange(len(columns[0]))
+    last = np.ones(len(rows), dtype=bool)
+    last[:-1] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    ends = np.flatnonzero(last) + 1
+    return ends[np.searchsorted(ends, rows, side="right")]
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that rows of equal ``keys`` stay together."""
+    waiting = None
+    for part in batches:
+        if not part.num_rows:
+            continue
+        if waiting is not None:
+            part = pa.Table.from_batches([waiting, part]).combine_chunks().to_batches()[0]
+        ends = _run_ends(*(part.column(k).to_numpy() for k in keys))
+        begun = int(np.searchsorted(ends, part.num_rows))
+        if begun:
+            yield part.slice(0, begun)
+        waiting = part.slice(begun)
+    if waiting is not None:
+        yield waiting
+
+
 def _within_bands(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Likely pairs of different components within a band value, as (a, b).
 
     ``members`` holds (band, value, doc_id, component). A large group is cut
-    into blocks, and every two blocks meet in a task of their own.
+    into blocks, and every two blocks meet as a group of their own. Most groups
+    have a few rows, so a task compares many groups at once.
     """
-    # So few equal registers fail the test of likelihood whatever the sizes.
-    share = np.arange(1, REGISTERS) / REGISTERS
-    against = REGISTERS * (share * np.log(share / similarity) + (1 - share) * np.log((1 - share) / (1 - similarity))) if similarity < 1 else np.full(REGISTERS - 1, np.inf)
-    least_equal = int(np.count_nonzero((share < similarity) & (against > UNLIKELY + 2)))
-
     sizes = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(sizes, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     met = dealt.withColumn("other", F.explode(others)).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     met = met.join(nodes.select("doc_id", "n_shingles", "bands"), "doc_id").select("band", "value", "low", "high", "block", "doc_id", "component", "n_shingles", "bands")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        bands = np.stack(rows["bands"].to_numpy()).astype(np.int64)
-        registers = bands.view(np.uint16).reshape(-1, REGISTERS)
-        ids, component, size, block = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
-        one, other = np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
-        equal = np.zeros((len(one), len(other)), dtype=np.uint8)
-        for r in range(REGISTERS):
-            equal += registers[one, r][:, None] == registers[other, r]
-        near = (equal >= least_equal) & (component[one][:, None] != component[other])
-        if rows["low"].iloc[0] == rows["high"].iloc[0]:
-            near &= ids[one][:, None] < ids[other]
-        for earlier in range(int(rows["band"].iloc[0])):  # pairs that meet there are compared there
-            near &= bands[one, earlier][:, None] != bands[other, earlier]
-        i, j = np.nonzero(near)
-        i, j = one[i], other[j]
-        out = unlikely(registers[i], registers[j], size[i].astype(float), size[j].astype(float), similarity)
-        return pd.DataFrame({"a": np.minimum(ids[i], ids[j])[~out], "b": np.maximum(ids[i], ids[j])[~out]})
-
-    return met.groupBy("band", "value", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    keys = ["band", "value", "low", "high"]
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches, keys):
+            group = [part.column(k).to_numpy() for k in keys]
+            block, ids, component, size = (part.column(c).to_numpy() for c in ("block", "doc_id", "component", "n_shingles"))
+            registers = _registers(part.column("bands"))
+            bands = registers.view(np.int64)
+            # Partners of a row stand together: in a block of its own, what
+            # follows its component; between two blocks, the other block.
+            partner = np.where(group[2] == group[3], _run_ends(*group, component), _run_ends(*group, block))
+            before = np.concatenate([[0], np.cumsum(_run_ends(*group) - partner)])
+            row = 0
+            while row < part.num_rows:
+                until = max(row + 1, int(np.searchsorted(before, before[row] + PAIRS, side="right")) - 1)
+                i = np.repeat(np.arange(row, until), np.diff(before[row : until + 1]))
+                j = partner[i] + np.arange(before[row], before[until]) - before[i]
+                row = until
+                apart = component[i] != component[j]
+                i, j = i[apart], j[apart]
+                first = (bands[i] == bands[j]).argmax(axis=1) == group[0][i]  # others met in an earlier band
+                i, j = i[first], j[first]
+                near = ~unlikely(registers[i], registers[j], size[i].astype(float), size[j].astype(float), similarity)
+                i, j = i[near], j[near]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], names=["a", "b"])
+
+    ordered = met.repartition(*keys).sortWithinPartitions(*keys, "block", "component", "doc_id")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:

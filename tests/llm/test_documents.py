@@ -69,6 +69,15 @@ def test_near_duplicates_match_comparison_of_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
 
 
+def test_a_group_cut_into_blocks_yields_every_pair_between_components(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    same = [7] * near_duplicates.BANDS  # equal sketches meet in every band
+    nodes = spark.createDataFrame([(i, 50, same) for i in range(30)], "doc_id long, n_shingles long, bands array<long>")
+    members = spark.createDataFrame([(b, 7, i, i % 3) for b in (0, 5) for i in range(30)], "band int, value long, doc_id long, component long")
+    got = near_duplicates._within_bands(members, nodes, 0.75).collect()
+    assert sorted(map(tuple, got)) == [(i, j) for i in range(30) for j in range(i + 1, 30) if i % 3 != j % 3]
+
+
 def test_near_duplicates_of_an_empty_table(nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
