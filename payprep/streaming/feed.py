@@ -1,12 +1,11 @@
 """Streaming jobs over the live payment feed.
 
-The feed delivers payment events in arrival order; about 2% are delivered
-twice, and a repeat equals its first delivery in every column, arrival time
-included. Deduplication therefore keeps state only for a short watermark
-window on ``arrival_ts``: a repeat arrives with the same timestamp as the
-original, so it is either still in state (and dropped) or older than the
-watermark (and dropped as late). State stays bounded however long the feed
-runs.
+The feed delivers some payment events twice, and files can land in any order:
+parallel writers finish when they finish. Deduplication therefore remembers
+every event id and never drops an event for being late. The ids are kept in
+Spark's state store, partitioned by id, and grow with the feed; a session that
+runs a long feed should keep state on disk by setting
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 
 Every job checkpoints its progress and state in a folder the caller names,
 so a restart neither loses nor repeats events. ``run_to_completion`` drives
@@ -26,9 +25,6 @@ from payprep.config import STEP_EPOCH
 from payprep.functions import is_missing, nan_to_null
 from payprep.operators import features as feat
 
-# How long a delivery's event id is remembered; repeats share the arrival time.
-DEDUP_WATERMARK = "1 hour"
-
 # Days after its day starts by which an event must have arrived to be on time.
 ON_TIME_DAYS = 3
 
@@ -54,18 +50,9 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(as_glob(path))
 
 
-def dedup_events(feed: DataFrame, key: str = "event_id", event_time: str = "arrival_ts") -> DataFrame:
-    """Each event once, as first delivered, with state bounded by the watermark.
-
-    Watermarks need a zoned timestamp, so a zoned copy of the (zone-less)
-    arrival time drives it; only its order matters.
-    """
-    marked = feed.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-    return (
-        marked.withWatermark("_event_time", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_event_time")
-    )
+def dedup_events(feed: DataFrame, key: str = "event_id") -> DataFrame:
+    """Each event once, as first delivered, however late or out of order it lands."""
+    return feed.dropDuplicates([key])
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -48,6 +48,22 @@ def test_dedup_across_batches(spark):
     assert sorted(r.event_id for r in table.collect()) == [1, 2, 3]
 
 
+def test_dedup_keeps_events_of_files_that_land_late(spark):
+    # Made-up feed: the last file holds the earliest arrival, and a repeat of event 1.
+    out = _dir()
+    schema = "event_id long, arrival_ts timestamp_ntz, fraud int"
+    noon = dt.datetime(2026, 3, 1, 12)
+
+    def land(name: str, rows: list[tuple]) -> list[int]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{out}/feed/{name}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{out}/feed")
+        return sorted(r.event_id for r in fs.dedup_to_table(stream, f"{out}/t", f"{out}/c").collect())
+
+    assert land("a", [(1, noon, 0)]) == [1]
+    assert land("b", [(2, noon + dt.timedelta(hours=5), 1)]) == [1, 2]
+    assert land("c", [(3, noon - dt.timedelta(hours=3), 0), (1, noon, 0)]) == [1, 2, 3]
+
+
 def test_stream_reports_match_batch(spark, sf001):
     con = duck(sf001)
     got = {r.fraud: (r.tag, r.n) for r in jobs.stream_class_distribution(spark, sf001).collect()}
