@@ -62,7 +62,8 @@ def stage_once(
     return spark.read.format(fmt).load(done[0])
 
 
-def staged_path(spark: SparkSession, target: str) -> str | None:
-    """The folder reads are served from, or None if nothing is staged yet."""
-    done = complete_attempts(spark, target)
-    return done[0] if done else None
+def latest_staged(spark: SparkSession, folder: str) -> str | None:
+    """Of the targets in ``folder``, the complete copy of the last by name, if any."""
+    fs, root = _filesystem(spark, folder)
+    targets = sorted((s.getPath().toString() for s in fs.listStatus(root)), reverse=True) if fs.exists(root) else []
+    return next((done[0] for t in targets if (done := complete_attempts(spark, t))), None)

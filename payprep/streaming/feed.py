@@ -15,8 +15,6 @@ how a scheduled catch-up run uses them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payprep.config import STEP_EPOCH
 from payprep.functions import is_missing, nan_to_null
 from payprep.operators import features as feat
+from payprep.sources.staging import latest_staged, stage_once
 
 # Days after its day starts by which an event must have arrived to be on time.
 ON_TIME_DAYS = 3
@@ -63,8 +62,28 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _memory_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+def latest_report(counts: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """Bring a running report up to date and return it as of the last batch.
+
+    Each batch writes the whole report to a folder of its own beside the
+    progress. So a run that finds nothing new returns the last one, and a batch
+    that is repeated after a stop changes nothing.
+    """
+    spark, reports = counts.sparkSession, f"{checkpoint_dir.rstrip('/')}/reports"
+
+    def keep(report: DataFrame, batch: int) -> None:
+        stage_once(report, f"{reports}/{batch:012d}")
+
+    query = (
+        counts.writeStream.foreachBatch(keep)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("complete")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
+    last = latest_staged(spark, reports)
+    return spark.read.schema(counts.schema).parquet(last) if last else spark.createDataFrame([], counts.schema)
 
 
 def dedup_to_table(feed: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -94,17 +113,7 @@ def class_distribution_stream(feed: DataFrame, checkpoint_dir: str, label: str =
         .groupBy(label)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    name = _memory_name("class_distribution")
-    query = (
-        counts.writeStream.format("memory")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("complete")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    result = feed.sparkSession.table(name)
+    result = latest_report(counts, checkpoint_dir)
     # The report has one row per label, so this global window is tiny.
     total = F.sum("n").over(Window.partitionBy())
     return result.select(
@@ -136,17 +145,7 @@ def daily_counts_with_late(feed: DataFrame, checkpoint_dir: str) -> DataFrame:
         F.sum(F.when(F.col("_on_time"), nan_to_null(F.col("amount")))).alias("amount"),
         F.count_if(~F.col("_on_time")).alias("n_late"),
     )
-    name = _memory_name("daily_counts")
-    query = (
-        counts.writeStream.format("memory")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("complete")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return feed.sparkSession.table(name)
+    return latest_report(counts, checkpoint_dir)
 
 
 def null_profile_stream(feed: DataFrame, checkpoint_dir: str) -> DataFrame:
@@ -155,17 +154,7 @@ def null_profile_stream(feed: DataFrame, checkpoint_dir: str) -> DataFrame:
     counts = feed.agg(
         *[F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f.name) for f in fields]
     )
-    name = _memory_name("null_profile")
-    query = (
-        counts.writeStream.format("memory")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("complete")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    result = feed.sparkSession.table(name)
+    result = latest_report(counts, checkpoint_dir)
     stacked = result.select(
         F.explode(
             F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n_null")) for f in fields])

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import duck
+from conftest import duck, rows_of
 
 from payprep import jobs
 from payprep.sources.tables import table_path
@@ -97,6 +97,15 @@ def test_stream_reports_match_batch(spark, sf001):
         assert (r.amount is None and amt is None) or r.amount == pytest.approx(amt)
 
 
+@pytest.mark.parametrize("report", [fs.class_distribution_stream, fs.daily_counts_with_late, fs.null_profile_stream])
+def test_reports_survive_a_restart_without_new_data(spark, sf0001, report):
+    checkpoint = _dir()
+    first, second = (
+        rows_of(report(fs.read_feed(spark, table_path(sf0001, "payment_feed")), checkpoint)) for _ in range(2)
+    )
+    assert first and first == second
+
+
 def test_stream_encode_matches_batch(spark, sf001):
     streamed = jobs.stream_encode_scale(spark, sf001)
     batch = jobs.apply_fitted(spark, sf001)
