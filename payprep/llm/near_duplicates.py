@@ -13,8 +13,9 @@ threshold of 0.75 once in 200,000, and more similar pairs far less often.
 
 No group is ever expanded into all its pairs. Equal sets become one node. In
 each band a node is compared with one representative; whoever is linked through
-representatives needs no further comparison. Only where a band still holds
-several components are their members compared with each other, in blocks.
+representatives needs no further comparison. Where a band still holds several
+components, their members are linked to their nearest, and what is apart even
+then is compared in blocks, by bitmaps that leave few pairs for the full sets.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ BASE = 1.01  # ratio of neighbouring register values
 LATEST = np.log(REGISTERS) + 5  # points later than this, over the set's size, are not drawn
 UNLIKELY = 12.0  # a pair is dropped when the threshold is e**12 times less likely than the best fit
 BLOCK = 512
-PAIRS = 1 << 16  # compared at once in a task
+PAIRS = 1 << 15  # compared at once in a task
 BITS = 1 << 26
+PARITY_WORDS = 64  # 4096 bits
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -121,14 +123,18 @@ def sketches(docs: DataFrame) -> DataFrame:
                 total = np.zeros(len(of) + 1, dtype=np.uint64)
                 np.cumsum(mix(hashes ^ np.uint64(salt)), out=total[1:])
                 sums.append(pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)))
-            values = sketch(of, hashes, n).view(np.int64).ravel()
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, BANDS), pa.int32()), pa.array(values))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes.astype(np.int64)), *sums, bands], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes.astype(np.int64)), *sums, _lists(sketch(of, hashes, n))], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     columns = docs.select("doc_id", "text").where("doc_id is not null")
     return columns.mapInArrow(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """Rows of 64-bit words as a column of lists."""
+    values = rows.view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, values.shape[1]), pa.int32()), pa.array(values.ravel()))
+
+
 def _registers(bands: pa.Array) -> np.ndarray:
     return np.asarray(bands.flatten(), dtype=np.int64).view(np.uint16).reshape(-1, REGISTERS)
 
@@ -170,22 +176,37 @@ def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     return marked.where("not possible").select(docs.columns).unionByName(unsure.select(docs.columns))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of (a, b) whose full sets share at least ``percent`` of their union.
+def parities(of: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """(text, 64-bit word) of each set's parity bitmap: every shingle flips one bit.
 
-    Only texts that occur in a pair are read again into shingles.
+    Bitmaps differ in no more bits than the sets in shingles, which bounds from
+    above what two sets can share.
     """
+    bits = np.zeros(n * PARITY_WORDS, dtype=np.uint64)
+    at = mix(hashes)
+    np.bitwise_xor.at(bits, of * PARITY_WORDS + (at >> np.uint64(6)).astype(np.int64) % PARITY_WORDS, np.uint64(1) << (at & np.uint64(63)))
+    return bits.reshape(n, PARITY_WORDS)
+
+
+def shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, shingles, parity) of the documents that occur in ``pairs`` of (a, b)."""
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(SPACES)
         for part in slices(batches):
             of, hashes = shingles(splitter.split(part.column("text")))
-            bounds = pa.array(np.searchsorted(of, np.arange(part.num_rows + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(bounds, pa.array(hashes.view(np.int64)))], names=["doc_id", "shingles"])
+            n = part.num_rows
+            bounds = pa.array(np.searchsorted(of, np.arange(n + 1)), pa.int32())
+            sets = pa.ListArray.from_arrays(bounds, pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets, _lists(parities(of, hashes, n))], names=["doc_id", "shingles", "parity"])
 
     texts = possibly_in(docs.select("doc_id", "text"), wanted).where("possible").join(wanted, "doc_id", "left_semi")
-    sets = staged(texts.mapInArrow(run, "doc_id long, shingles array<long>"), "sets")
+    return texts.mapInArrow(run, "doc_id long, shingles array<long>, parity array<long>")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of (a, b) whose full sets share at least ``percent`` of their union."""
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     both = F.size(F.array_intersect("x", "y"))
     return joined.where((100 + percent) * both >= percent * (F.size("x") + F.size("y"))).select("a", "b")
@@ -217,18 +238,34 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         yield waiting
 
 
-def _within_bands(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+def _nearest(i: np.ndarray, j: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Positions of the pairs that are some row's most alike pair."""
+    pairs = np.arange(len(i))
+    rows, pairs, alike = np.concatenate([i, j]), np.concatenate([pairs, pairs]), np.concatenate([alike, alike])
+    order = np.lexsort((pairs, -alike, rows))
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = rows[order][1:] != rows[order][:-1]
+    return np.unique(pairs[order][first])
+
+
+def _within_bands(placed: DataFrame, nodes: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """Likely pairs of different components within a band value, as (a, b).
 
-    ``members`` holds (band, value, doc_id, component). A large group is cut
+    With ``nearest``, only each document's most alike partner is returned.
+
+    ``placed`` holds (band, value, doc_id, component), ``nodes`` the sketches.
+    Where these have a parity bitmap, it must allow the similarity too. A large group is cut
     into blocks, and every two blocks meet as a group of their own. Most groups
     have a few rows, so a task compares many groups at once.
     """
-    sizes = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # Bands whose members are all in one component have nothing left to find.
+    sizes = placed.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
+    dealt = placed.join(sizes, ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     met = dealt.withColumn("other", F.explode(others)).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    met = met.join(nodes.select("doc_id", "n_shingles", "bands"), "doc_id").select("band", "value", "low", "high", "block", "doc_id", "component", "n_shingles", "bands")
+    has_parity = "parity" in nodes.columns
+    sketched = ["n_shingles", "bands", *(["parity"] if has_parity else [])]
+    met = met.join(nodes.select("doc_id", *sketched), "doc_id").select("band", "value", "low", "high", "block", "doc_id", "component", *sketched)
     keys = ["band", "value", "low", "high"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +274,7 @@ def _within_bands(members: DataFrame, nodes: DataFrame, similarity: float) -> Da
             block, ids, component, size = (part.column(c).to_numpy() for c in ("block", "doc_id", "component", "n_shingles"))
             registers = _registers(part.column("bands"))
             bands = registers.view(np.int64)
+            parity = np.asarray(part.column("parity").flatten()).reshape(-1, PARITY_WORDS) if has_parity else None
             # Partners of a row stand together: in a block of its own, what
             # follows its component; between two blocks, the other block.
             partner = np.where(group[2] == group[3], _run_ends(*group, component), _run_ends(*group, block))
@@ -251,12 +289,30 @@ def _within_bands(members: DataFrame, nodes: DataFrame, similarity: float) -> Da
                 i, j = i[apart], j[apart]
                 first = (bands[i] == bands[j]).argmax(axis=1) == group[0][i]  # others met in an earlier band
                 i, j = i[first], j[first]
-                near = ~unlikely(registers[i], registers[j], size[i].astype(float), size[j].astype(float), similarity)
+                near = ~unlikely(registers[i], registers[j], size[i].astype(float), size[j].astype(float), percent / 100)
                 i, j = i[near], j[near]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], names=["a", "b"])
+                if has_parity:
+                    both = size[i] + size[j]
+                    shared_twice = both - np.bitwise_count(parity[i] ^ parity[j]).sum(axis=1, dtype=np.int64)  # at the most
+                    enough = (100 + percent) * shared_twice >= 2 * percent * both
+                    i, j = i[enough], j[enough]
+                alike = (registers[i] == registers[j]).sum(axis=1)
+                if nearest:
+                    best = _nearest(i, j, alike)
+                    i, j, alike = i[best], j[best], alike[best]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j])), pa.array(alike)], names=["a", "b", "alike"])
 
     ordered = met.repartition(*keys).sortWithinPartitions(*keys, "block", "component", "doc_id")
-    return ordered.mapInArrow(compare, "a long, b long").distinct()
+    pairs = ordered.mapInArrow(compare, "a long, b long, alike long")
+    if nearest:
+        sides = pairs.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("of"))
+        pairs = sides.groupBy("of").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b")
+    return pairs.select("a", "b").distinct()
+
+
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the component of every member; one without links is its own."""
+    return members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -267,7 +323,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     null, empty or only white space has no shingles and is linked with nothing.
     Rows without a doc_id are left out; rows of one id are returned each.
     """
-    similarity, folder = percent / 100, new_run_dir(docs.sparkSession, "llm")
+    folder = new_run_dir(docs.sparkSession, "llm")
     rows = staged(sketches(docs), "sketches")
     by_set = rows.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"))
     classes = staged(rows.select("doc_id", "n_shingles", "set_a", "set_b").join(by_set, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "classes")
@@ -282,14 +338,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     centres = members.join(company, "doc_id").groupBy("band", "value").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("centre"))
     stars = members.join(centres, ["band", "value"]).where("doc_id != centre")
     stars = stars.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
-    links = staged(confirmed(staged(likely_pairs(stars, nodes, similarity), "likely"), docs, percent), "links")
+    likely = staged(likely_pairs(stars, nodes, percent / 100), "likely")
+    links = staged(confirmed(likely, staged(shingle_sets(docs, likely), "sets"), percent), "links")
+
+    # Linking everyone to their nearest joins most of what a large group still
+    # has apart. Whoever has a likely partner at all has a nearest one, so the
+    # last comparison, which is complete, needs no other documents.
+    placed = _placed(members, staged(connected_components(links, folder), "components"))
+    nearest = staged(_within_bands(placed, nodes, percent, nearest=True), "nearest")
+    sets = staged(shingle_sets(docs, nearest), "sets")
+    links = staged(links.unionByName(confirmed(nearest, sets, percent)), "links")
+
+    placed = _placed(members, staged(connected_components(links, folder), "components"))
+    nodes = staged(nodes.join(sets.select("doc_id", "parity"), "doc_id"), "nodes")
+    rest = staged(_within_bands(placed.join(nodes, "doc_id", "left_semi"), nodes, percent), "rest")
+    links = links.unionByName(confirmed(rest, sets, percent))
     components = staged(connected_components(links, folder), "components")
 
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_bands = placed.groupBy("band", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band", "value")
-    rest = staged(_within_bands(placed.join(open_bands, ["band", "value"]), nodes, similarity), "rest")
-    links = links.unionByName(confirmed(rest, docs, percent))
-    components = staged(connected_components(links, folder), "components-2")
-
     found = classes.join(components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -54,19 +54,48 @@ def shingle_set(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_match_comparison_of_all_pairs(docs, rows):
+def groups_by_all_pairs(rows) -> dict:
+    """(set size, component, kept) of each document, from a comparison of every pair."""
     sets = {r[0]: shingle_set(r[1]) for r in rows}
     component = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if sets[a] and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
-        if all(component[component[i]] == component[i] for i in sets):
-            break
+    linked = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    before = None
+    while before != component:
+        before = dict(component)
+        for a, b in linked:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_comparison_of_all_pairs(docs, rows):
     got = near_duplicates.near_duplicates(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == groups_by_all_pairs(rows)
+
+
+def test_copies_around_the_threshold_match_comparison_of_all_pairs(spark):
+    draw = random.Random(11)
+    original = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(150):  # made-up copies with none to nine words changed
+        copy = list(original)
+        for at in draw.sample(range(150), i % 10):
+            copy[at] = f"new{draw.randrange(3)}"
+        rows.append((i, " ".join(copy)))
+    expected = groups_by_all_pairs(rows)
+    assert 5 < len({component for _, component, _ in expected.values()}) < 100
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+
+
+def test_parity_bitmaps_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(4)
+    for n in (1, 40, 3000):
+        a, b = (np.unique(draw.integers(0, 2 * n, n, dtype=np.uint64)) for _ in range(2))
+        of = np.repeat([0, 1], [len(a), len(b)])
+        one, other = near_duplicates.parities(of, np.concatenate([a, b]), 2)
+        differing, apart = int(np.bitwise_count(one ^ other).sum()), len(np.setxor1d(a, b))
+        assert differing <= apart and (apart - differing) % 2 == 0
+        assert n > 40 or differing >= 0.9 * apart
 
 
 def test_a_group_cut_into_blocks_yields_every_pair_between_components(spark, monkeypatch):
@@ -74,7 +103,7 @@ def test_a_group_cut_into_blocks_yields_every_pair_between_components(spark, mon
     same = [7] * near_duplicates.BANDS  # equal sketches meet in every band
     nodes = spark.createDataFrame([(i, 50, same) for i in range(30)], "doc_id long, n_shingles long, bands array<long>")
     members = spark.createDataFrame([(b, 7, i, i % 3) for b in (0, 5) for i in range(30)], "band int, value long, doc_id long, component long")
-    got = near_duplicates._within_bands(members, nodes, 0.75).collect()
+    got = near_duplicates._within_bands(members, nodes, 75).collect()
     assert sorted(map(tuple, got)) == [(i, j) for i in range(30) for j in range(i + 1, 30) if i % 3 != j % 3]
 
 
