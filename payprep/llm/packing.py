@@ -32,6 +32,24 @@ PASSED_ON = 4096  # sequences that a task passes on at the most
 TASK_PIECES = 200_000  # pieces packed together in the first round
 _CACHED = 600_000  # encoded words that a task remembers
 _ENCODED = 5_000  # words encoded at once
+_TOGETHER = 100  # words in one call's text
+_MARK = "~"  # stands between them
+
+
+def _encoded(encoder: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids. Words share a text, since a text of its own costs more than a word."""
+    (mark,) = encoder.encode(_MARK, add_special_tokens=False).ids
+    for word in (w for w in words if _MARK in w):
+        yield word, np.array(encoder.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    words = [w for w in words if _MARK not in w]
+    for i in range(0, len(words), _ENCODED):
+        some = words[i : i + _ENCODED]
+        texts = [f" {_MARK} ".join([*some[k : k + _TOGETHER], ""]) for k in range(0, len(some), _TOGETHER)]
+        ids = np.concatenate([np.array(e.ids, dtype="<u4") for e in encoder.encode_batch_fast(texts, add_special_tokens=False)])
+        ends, data, start = (4 * np.flatnonzero(ids == mark)).tolist(), ids.tobytes(), 0
+        for word, end in zip(some, ends, strict=True):
+            yield word, data[start:end]
+            start = end + 4
 
 
 def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = 0) -> DataFrame:
@@ -40,8 +58,8 @@ def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
     Each document's ids are followed by ``end``. Only documents longer than
     ``length`` are cut, into pieces of that length and a last, shorter one. A
     null text is empty: its only id is ``end``. ``tokenizer`` is the path of a
-    tokenizer file whose tokens never cross white space; its content travels
-    with the job. Parts between spaces are encoded once and remembered.
+    tokenizer file whose tokens never cross white space, with one for ``~``
+    alone; its content travels with the job. Parts between spaces are encoded once and remembered.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -57,10 +75,7 @@ def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
             if len(known) + len(new) > _CACHED:
                 known = {"": b""}
                 new = list(set().union(*texts) - known.keys())
-            for i in range(0, len(new), _ENCODED):
-                words = new[i : i + _ENCODED]
-                for word, encoded in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False), strict=True):
-                    known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+            known.update(_encoded(encoder, new))
             rows = []
             for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + last
