@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.config import DEFAULT_ROLES, TRANSACTION_COLUMNS
+from payprep.config import DEFAULT_ROLES
 from payprep.operators import clean as cln
 from payprep.operators import features as feat
-from payprep.operators import graph
+from payprep.operators import graph, history
 from payprep.operators import profile as prof
 from payprep.operators import reports as rep
 from payprep.operators import sampling as smp
@@ -25,6 +25,7 @@ from payprep.plans import preprocess as pre
 from payprep.session import new_run_dir
 from payprep.sources import landing
 from payprep.sources.staging import stage_once as _stage_once
+from payprep.sources.staging import staging_target
 from payprep.sources.tables import read_table, table_path
 from payprep.streaming import feed as fs
 
@@ -268,10 +269,9 @@ def split_then_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "stage_once")
-    payments = _payments(spark, tables_dir)
-    _stage_once(payments, f"{out}/payments")
-    return _stage_once(payments, f"{out}/payments")
+    """The staged copy of payments; one copy serves until the source files change."""
+    target = staging_target(spark, table_path(tables_dir, "payments"), "payments")
+    return _stage_once(_payments(spark, tables_dir), target)
 
 
 # Exported CSV files.
@@ -312,12 +312,11 @@ def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_and_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "ingest_and_stage")
+    """The parsed export files, staged once; they are parsed anew only when they change."""
     lines = _lines(spark, tables_dir)
     landing.discover_csv(lines)
     parsed = landing.parse_lines(lines, keep_path=True)
-    _stage_once(parsed, f"{out}/staged")
-    return _stage_once(parsed, f"{out}/staged")
+    return _stage_once(parsed, staging_target(spark, table_path(tables_dir, "payment_files"), "parsed-files"))
 
 
 def _loaded_and_cleaned(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, cln.CleanReport]:
@@ -381,6 +380,29 @@ def graph_features_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Features from the past.
+
+
+def customer_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_velocity(_payments(spark, tables_dir))
+
+
+def merchant_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rates of each payment's merchant and category, without its own label.
+
+    The rates over all training rows, for new payments, stay in the run folder.
+    """
+    out = new_run_dir(spark, "merchant_risk_features")
+    cleaned, _ = pre.clean_and_stage(_payments(spark, tables_dir), out, ROLES)
+    rows = cleaned.select(ROLES.key, "merchant", "category", ROLES.label)
+    split = history.with_folds(smp.stratified_split(rows, ROLES.label, [ROLES.key]), ROLES.key)
+    featured = split = _stage_once(split, f"{out}/split")
+    for column in ("merchant", "category"):
+        rates = _stage_once(history.fraud_rates(split, column, ROLES.label), f"{out}/{column}_rates")
+        featured = history.attach_rate(featured, rates, column, f"{column}_rate")
+    return featured
+
+
 # Fraud models.
 
 
@@ -481,10 +503,3 @@ def stream_encode_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out}/checkpoint",
         ROLES.categorical,
     )
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "DEFAULT_ROLES", "TRANSACTION_COLUMNS",
-    "cln", "feat", "prof", "rep", "smp", "pre", "landing", "ROLES", "new_run_dir", "read_table",
-    "approx_median_fill", "amount_quantiles", "top_merchants", "fs", "table_path", "graph", "model",
-}]

@@ -15,6 +15,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from payprep.session import shared_dir
 
 ATTEMPT_PREFIX = "attempt-"
 
@@ -62,6 +65,18 @@ def stage_once(
     return spark.read.format(fmt).load(done[0])
 
 
+def staging_target(spark: SparkSession, source: str, name: str) -> str:
+    """The fixed folder for the staged copy of the files at ``source``.
+
+    It depends on the files' paths, sizes and times of change, so a rerun finds
+    its copy and changed input gets another one. No file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count("*"), F.sum(state)).first()
+    return f"{shared_dir(spark)}/payprep-staged/{name}/{n}-{total}"
+
+
 def latest_staged(spark: SparkSession, folder: str) -> str | None:
     """Of the targets in ``folder``, the complete copy of the last by name, if any."""
     fs, root = _filesystem(spark, folder)
