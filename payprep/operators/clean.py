@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from payprep.config import DEFAULT_ROLES, Roles
 from payprep.functions import is_missing, nan_to_null
 from payprep.operators import profile as prof
-from payprep.operators.stats import exact_modes_and_medians, exact_medians, exact_modes
+from payprep.operators.stats import exact_medians, exact_modes
 
 FILL_REPORT_SCHEMA = StructType(
     [
@@ -107,13 +107,12 @@ def _numeric_columns(df: DataFrame, exclude: set[str]) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
-def _gather(df: DataFrame, cols: list[str]) -> tuple[dict[str, int], int]:
-    """Missing counts of ``cols`` (null, or NaN in floating columns) and the row count."""
-    exprs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in cols:
-        exprs.append(F.count_if(is_missing(F.col(c), df.schema[c].dataType)).alias("m__" + c))
-    row = df.agg(*exprs).first()
-    return {c: int(row["m__" + c]) for c in cols}, int(row["n_rows"])
+def _gather(df: DataFrame, cols: list[str]) -> dict[str, int]:
+    """Missing counts of ``cols`` (null, or NaN in floating columns)."""
+    if not cols:
+        return {}
+    row = df.agg(*[F.count_if(is_missing(F.col(c), df.schema[c].dataType)).alias("m__" + c) for c in cols]).first()
+    return {c: int(row["m__" + c]) for c in cols}
 
 
 def _apply_fills(df: DataFrame, fills: dict[str, object], widen: set[str]) -> DataFrame:
@@ -139,9 +138,9 @@ def impute_mode(
     stays null. Returns the filled table and (column_name, fill_value, n_filled).
     """
     cols = columns if columns is not None else _string_columns(df, set(exclude))
-    missing, n_rows = _gather(df, cols)
+    missing = _gather(df, cols)
     todo = [c for c in cols if missing[c] > 0]
-    fills = exact_modes(df, todo, n_rows=n_rows)
+    fills = exact_modes(df, todo)
     return _apply_fills(df, fills, set()), _fill_report(df.sparkSession, fills, missing)
 
 
@@ -155,20 +154,19 @@ def impute_median(
     (column_name, fill_value, n_filled).
     """
     cols = columns if columns is not None else _numeric_columns(df, set(exclude))
-    missing, n_rows = _gather(df, cols)
+    missing = _gather(df, cols)
     todo = [c for c in cols if missing[c] > 0]
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in todo]) if todo else df
-    fills = exact_medians(values, todo, n_rows=n_rows)
+    fills = exact_medians(values, todo)
     return _apply_fills(df, fills, set(todo)), _fill_report(df.sparkSession, fills, missing)
 
 
 def clean(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> tuple[DataFrame, CleanReport]:
     """The batch cleaning job; returns the cleaned table and its report.
 
-    Two aggregate passes gather every statistic: the first counts rows and
-    missing values (over all rows and over labelled rows) and decides the
-    constant candidates by min = max; the second computes the fill values of
-    the columns that need one. Key columns (``roles.key``, ``roles.copy`` and
+    One aggregate pass counts rows and missing values (over all rows and over
+    labelled rows) and decides the constant candidates by min = max. Fill
+    values are then computed for the columns that need one. Key columns (``roles.key``, ``roles.copy`` and
     ``roles.extra_keys``) pass through untouched and are never filled.
     """
     spark = df.sparkSession
@@ -203,8 +201,7 @@ def clean(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> tuple[DataFrame, Clean
     fill_source = out.select(
         *[F.col(c).cast("double").alias(c) if c in numbers else F.col(c) for c in strings + numbers]
     )
-    modes, medians = exact_modes_and_medians(fill_source, strings, numbers, n_rows=n_labelled)
-    fills: dict[str, object] = {**modes, **medians}
+    fills: dict[str, object] = {**exact_modes(fill_source, strings), **exact_medians(fill_source, numbers)}
     fills = {c: fills[c] for c in out.columns if c in fills}
     cleaned = _apply_fills(out, fills, set(numbers))
     report = CleanReport(

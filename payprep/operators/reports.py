@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payprep.functions import nan_to_null, percent
+from payprep.operators.stats import exact_medians
 
 
 def _amount(col: str = "amount") -> F.Column:
@@ -203,26 +204,19 @@ FROM payments WHERE fraud IS NOT NULL GROUP BY age, gender
 
 
 def amount_stats_by_class(df: DataFrame) -> DataFrame:
-    """n, mean, exact median, population std, min and max of amount per label.
-
-    The exact median is Spark's percentile aggregate, which keeps the distinct
-    amounts of a class in one buffer; amounts are money values with a bounded
-    number of distinct cents per class.
-    """
-    x = _amount()
-    return (
-        df.where(F.col("fraud").isNotNull())
-        .select("fraud", x.alias("amount"))
-        .groupBy("fraud")
-        .agg(
-            F.count("amount").alias("n"),
-            F.avg("amount").alias("mean"),
-            F.median("amount").alias("median"),
-            F.stddev_pop("amount").alias("std"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-        )
+    """n, mean, exact median, population std, min and max of amount per label."""
+    amounts = df.where(F.col("fraud").isNotNull()).select("fraud", _amount().alias("amount"))
+    labels = [r["fraud"] for r in amounts.select("fraud").distinct().collect()]
+    medians = [(c, exact_medians(amounts.where(F.col("fraud") == c), ["amount"])["amount"]) for c in labels]
+    stats = amounts.groupBy("fraud").agg(
+        F.count("amount").alias("n"),
+        F.avg("amount").alias("mean"),
+        F.stddev_pop("amount").alias("std"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
     )
+    by_label = df.sparkSession.createDataFrame(medians, "fraud int, median double")
+    return stats.join(by_label, "fraud").select("fraud", "n", "mean", "median", "std", "min_amount", "max_amount")
 
 
 AMOUNT_STATS_BY_CLASS_SQL = """

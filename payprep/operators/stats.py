@@ -1,13 +1,9 @@
 """Exact modes and medians that stay distributed at any size.
 
-Spark's ``mode`` and ``median`` aggregates keep one hash map of every distinct
-value, merged in a single task for a global result. That is the fastest plan
-for columns with few distinct values, and a memory hazard for columns with
-very many. Each function below first looks at an estimate of the number of
-distinct values and picks the in-aggregate plan only below a bound; above it,
-modes come from a grouped count with a distributed top-1, and medians from an
-exact selection that narrows the value range with approximate quantiles until
-the few remaining distinct values can be ranked exactly.
+No task ever holds all distinct values of a column. Modes come from one
+grouped count with a distributed top-1. Medians come from an exact selection
+that narrows the value range with approximate quantiles until the few
+remaining distinct values can be ranked.
 """
 
 from __future__ import annotations
@@ -15,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values up to which one aggregate buffer per column is acceptable.
-# A column with at most this many rows cannot have more distinct values, so
-# the row count alone can settle the choice without estimating cardinality.
-IN_AGGREGATE_DISTINCT_LIMIT = 2_000_000
-
 # Distinct values up to which the final exact ranking of a narrowed range runs.
 RANKING_DISTINCT_LIMIT = 200_000
 
@@ -27,94 +18,22 @@ RANKING_DISTINCT_LIMIT = 200_000
 NARROWING_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, cols: list[str]) -> dict[str, int]:
-    """Estimated number of distinct non-null values per column, one pass."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    return {c: int(row[c]) for c in cols}
-
-
-def exact_modes(
-    df: DataFrame,
-    cols: list[str],
-    distinct_estimate: dict[str, int] | None = None,
-    n_rows: int | None = None,
-) -> dict[str, object]:
-    """Most frequent non-null value per column; ties go to the smallest value.
+def exact_modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
+    """Most frequent non-null value per string column; ties go to the smallest value.
 
     Strings compare in binary order, which is Spark's own string order.
     An all-null column has mode ``None``.
     """
-    modes, _ = exact_modes_and_medians(df, cols, [], distinct_estimate, n_rows)
-    return modes
+    return grouped_modes(df, cols) if cols else {}
 
 
-def exact_medians(
-    df: DataFrame,
-    cols: list[str],
-    distinct_estimate: dict[str, int] | None = None,
-    n_rows: int | None = None,
-) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of the non-null values of each numeric column.
 
     An even count gives the mean of the two middle values; an all-null column
     gives ``None``. NaN must already be null.
     """
-    _, medians = exact_modes_and_medians(df, [], cols, distinct_estimate, n_rows)
-    return medians
-
-
-def _small_columns(
-    df: DataFrame, cols: list[str], distinct_estimate: dict[str, int] | None, n_rows: int | None
-) -> set[str]:
-    if n_rows is not None and n_rows <= IN_AGGREGATE_DISTINCT_LIMIT:
-        return set(cols)
-    est = dict(distinct_estimate or {})
-    est.update(approx_distinct(df, [c for c in cols if c not in est]))
-    return {c for c in cols if est[c] <= IN_AGGREGATE_DISTINCT_LIMIT}
-
-
-def exact_modes_and_medians(
-    df: DataFrame,
-    mode_cols: list[str],
-    median_cols: list[str],
-    distinct_estimate: dict[str, int] | None = None,
-    n_rows: int | None = None,
-) -> tuple[dict[str, object], dict[str, float | None]]:
-    """Modes of some columns and medians of others, sharing passes where possible.
-
-    Columns that may hold more distinct values than one aggregate buffer
-    should take get the distributed plans: one grouped count for all such
-    string columns, and the exact selection for each such numeric column.
-    """
-    cols = list(dict.fromkeys([*mode_cols, *median_cols]))
-    if not cols:
-        return {}, {}
-    small = _small_columns(df, cols, distinct_estimate, n_rows)
-    exprs = [F.mode(c, deterministic=True).alias("mo__" + c) for c in mode_cols if c in small]
-    exprs += [
-        F.median(F.col(c).cast("double")).alias("me__" + c) for c in median_cols if c in small
-    ]
-    modes: dict[str, object] = {}
-    medians: dict[str, float | None] = {}
-    if exprs:
-        row = df.agg(*exprs).first()
-        modes.update({c: row["mo__" + c] for c in mode_cols if c in small})
-        medians.update(
-            {
-                c: (None if row["me__" + c] is None else float(row["me__" + c]))
-                for c in median_cols
-                if c in small
-            }
-        )
-    large_modes = [c for c in mode_cols if c not in small]
-    if large_modes:
-        modes.update(grouped_modes(df, large_modes))
-    for c in median_cols:
-        if c not in small:
-            medians[c] = _median_by_selection(df.select(F.col(c).cast("double").alias("x")))
-    return modes, medians
+    return {c: _median_by_selection(df.select(F.col(c).cast("double").alias("x"))) for c in cols}
 
 
 def grouped_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:

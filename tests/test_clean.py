@@ -75,11 +75,10 @@ def test_mode_and_median_edge_cases(spark):
 def test_exact_median_by_selection_matches_sort(spark, monkeypatch):
     from payprep.operators import stats
 
-    monkeypatch.setattr(stats, "IN_AGGREGATE_DISTINCT_LIMIT", 10)
     monkeypatch.setattr(stats, "RANKING_DISTINCT_LIMIT", 50)
     values = [((i * 7919) % 1000) / 10.0 for i in range(2001)] + [5.0] * 300
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = stats.exact_medians(df, ["x"], {"x": 10_000})["x"]
+    got = stats.exact_medians(df, ["x"])["x"]
     s = sorted(values)
     n = len(s)
     want = (s[(n - 1) // 2] + s[n // 2]) / 2
@@ -87,15 +86,14 @@ def test_exact_median_by_selection_matches_sort(spark, monkeypatch):
     even = spark.createDataFrame([(v,) for v in values[:-1]], "x double")
     s = sorted(values[:-1])
     n = len(s)
-    assert stats.exact_medians(even, ["x"], {"x": 10_000})["x"] == (s[(n - 1) // 2] + s[n // 2]) / 2
+    assert stats.exact_medians(even, ["x"])["x"] == (s[(n - 1) // 2] + s[n // 2]) / 2
 
 
-def test_high_cardinality_mode(spark, monkeypatch):
+def test_mode_of_equally_frequent_values_is_the_smallest(spark):
     from payprep.operators import stats
 
-    monkeypatch.setattr(stats, "IN_AGGREGATE_DISTINCT_LIMIT", 1)
     df = spark.createDataFrame([("b",), ("c",), ("b",), ("a",), ("c",), (None,)], "s string")
-    assert stats.exact_modes(df, ["s"], {"s": 100}) == {"s": "b"}
+    assert stats.exact_modes(df, ["s"]) == {"s": "b"}
 
 
 def test_drop_constant_keeps_informative(spark):
