@@ -274,7 +274,8 @@ def _within_bands(placed: DataFrame, nodes: DataFrame, percent: int, nearest: bo
             block, ids, component, size = (part.column(c).to_numpy() for c in ("block", "doc_id", "component", "n_shingles"))
             registers = _registers(part.column("bands"))
             bands = registers.view(np.int64)
-            parity = np.asarray(part.column("parity").flatten()).reshape(-1, PARITY_WORDS) if has_parity else None
+            # Bits of signed numbers are counted without their sign.
+            parity = np.asarray(part.column("parity").flatten()).view(np.uint64).reshape(-1, PARITY_WORDS) if has_parity else None
             # Partners of a row stand together: in a block of its own, what
             # follows its component; between two blocks, the other block.
             partner = np.where(group[2] == group[3], _run_ends(*group, component), _run_ends(*group, block))

@@ -107,6 +107,20 @@ def test_a_group_cut_into_blocks_yields_every_pair_between_components(spark, mon
     assert sorted(map(tuple, got)) == [(i, j) for i in range(30) for j in range(i + 1, 30) if i % 3 != j % 3]
 
 
+def test_parity_columns_let_every_similar_pair_through(spark):
+    rows = []
+    for i in range(0, 60, 2):  # made-up pairs that share 79 % of their union
+        original = [f"w{i}x{k}" for k in range(304)]
+        copy = [f"new{k}" if k % 40 == 20 else w for k, w in enumerate(original)]
+        rows += [(i, " ".join(original)), (i + 1, " ".join(copy))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = [(i, i + 1) for i in range(0, 60, 2)]
+    sets = near_duplicates.shingle_sets(docs, spark.createDataFrame(pairs, "a long, b long"))
+    nodes = near_duplicates.sketches(docs).join(sets.select("doc_id", "parity"), "doc_id")
+    members = nodes.select(F.posexplode("bands").alias("band", "value"), "doc_id", F.col("doc_id").alias("component"))
+    assert sorted(map(tuple, near_duplicates._within_bands(members, nodes, 75).collect())) == pairs
+
+
 def test_near_duplicates_of_an_empty_table(nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
