@@ -108,13 +108,8 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, co
     )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """(text, trusted) for every document.
-
-    Trusted are those that people marked as good text, ``most`` at the most,
-    drawn by a hash of their id. Only these ids are broadcast, so texts stay
-    where they are read.
-    """
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    marked = docs.select("doc_id", "text").join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, trusted) for every document; trusted are all that people marked as good text."""
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
     return marked.select("text", F.col("good").isNotNull().alias("trusted"))

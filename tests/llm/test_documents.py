@@ -12,8 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
+from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, queries, toxicity
 from payprep.llm.words import mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
@@ -164,6 +163,13 @@ def test_text_unlike_the_trusted_is_dropped(spark):
     assert {r.doc_id for r in quality_rules.judge(docs, ratios).where("kept").collect()} == {i for i, _ in made if i % 4}
 
 
+def test_every_document_marked_as_good_is_trusted(spark, tmp_path, monkeypatch):
+    spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(quality_rules, "log_ratios", lambda docs, trusted: docs.groupBy(trusted).count().collect())
+    docs = spark.range(60_010).select(F.col("id").alias("doc_id"), F.lit("a word").alias("text"))
+    assert dict(queries.trusted_ratios(spark, str(tmp_path), docs)) == {True: 60_000, False: 10}
+
+
 def test_packing_round_trip(docs, rows, nothing):
     expected = {}
     tokenizer = Tokenizer.from_file(TOKENIZER)
