@@ -144,7 +144,8 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """(page_id, host, path, rule, verdict, difference) for every page.
 
     A url that is null or has no ``://`` has an empty host and path and fits no
-    rule. Without any text to judge, a URL is allowed. Where the rules decide
+    rule. The models read the whole url, with its query and fragment; one that
+    is null or empty is allowed. Where the rules decide
     no URL at all, or all alike, the models cannot differ and the others are
     judged by a threshold of 0.
     """
@@ -152,10 +153,10 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     urls = urls.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
     urls = urls.withColumns({"rule": rule, "verdict": verdict})
-    judged = urls.where(F.col("verdict").isNotNull()).select(F.concat("host", "path").alias("url"), "verdict")
+    judged = urls.where(F.col("verdict").isNotNull()).select("url", "verdict")
     kept_back = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
     models = train(judged.where(~kept_back))
     least = threshold(judged.where(kept_back), models)
-    scored = _scored(urls.select("page_id", "host", "path", "rule", "verdict", F.concat("host", "path").alias("url")), models)
+    scored = _scored(urls.select("page_id", "host", "path", "rule", "verdict", "url"), models)
     by_model = F.when((F.col("url") == "") | (F.col("difference") >= least), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "difference")

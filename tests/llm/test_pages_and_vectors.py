@@ -46,6 +46,14 @@ def test_unknown_urls_are_judged_by_their_spelling(spark):
     assert got == {1000: "allow", 1001: "block"}
 
 
+def test_queries_and_urls_without_a_scheme_are_read(spark):
+    pages = [(i, f"http://site{i % 50}.{'good' if i % 2 else 'bad'}/{i // 2}?topic={'article' if i % 2 else 'casino'}") for i in range(600)]
+    pages += [(1000, "http://new.org/7?topic=article"), (1001, "http://new.org/7?topic=casino"), (1002, "new.org/7?topic=casino"), (1003, "")]
+    rules = (url_filter.Rule("allow", "good", "/"), url_filter.Rule("block", "bad", "/"))
+    got = {r.page_id: r.verdict for r in url_filter.judge(spark.createDataFrame(pages, "page_id long, url string"), rules).where("page_id >= 1000").collect()}
+    assert got == {1000: "allow", 1001: "block", 1002: "block", 1003: "allow"}
+
+
 @pytest.fixture(scope="module")
 def pages():
     large, small = "päge " * 300, "short"
