@@ -8,6 +8,7 @@ complete stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payprep.llm import mixing, near_duplicates, quality_model, quality_rules, queries
 from payprep.llm.stages import staged, table
@@ -26,9 +27,18 @@ def by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    groups = staged(near_duplicates.near_duplicates(docs, queries.SIMILAR_PERCENT), "groups")
-    return near_duplicates.without(docs, groups.where("not kept"))
+    """Keep one row of every group of near copies, that of the smallest doc_id.
+
+    Ids can be missing or repeated, so rows are compared by a number of their
+    own. It is written with them, as it would differ if computed again.
+    """
+    rows = staged(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("doc_id")), "rows")
+    groups = staged(near_duplicates.near_duplicates(rows.select("doc_id", "document.text"), queries.SIMILAR_PERCENT), "groups")
+    first = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "doc_id")
+    ranked = groups.join(rows.select("doc_id", first.alias("first")), "doc_id")
+    kept = ranked.groupBy("component_id").agg(F.min_by("doc_id", "first").alias("doc_id"))
+    removed = staged(groups.select("doc_id").join(kept, "doc_id", "left_anti"), "removed")
+    return near_duplicates.without(rows, removed).select("document.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

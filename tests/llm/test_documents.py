@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+
+import corpus_pipeline
 from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, queries, toxicity
 from payprep.llm.words import mix
 
@@ -138,6 +140,14 @@ def test_documents_not_removed_stay(docs, spark):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()} - {1, 4}
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    made = [(7, one), (7, one), (3, one + " more"), (None, one), (None, other), (None, other), (5, third), (5, third)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(3, one + " more"), (None, other), (5, third)], key=str)
+
+
 def rule_counts(text: str | None) -> tuple:
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
