@@ -11,7 +11,6 @@ character, against a threshold calibrated on URLs that the models did not see.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payprep.llm.words import mix, slices, sums_by_text, text_bytes
+from payprep.llm.stages import staged
+from payprep.llm.words import slices, sums_by_text, text_bytes
 
 ORDER = 4
-CELLS = 1 << 16  # hashed counts for each length of context, whatever the corpus
+BLOCK_BITS = 12  # 4096 URLs are scored together
+SLICE = 1 << 19  # bytes of URLs handled at once
 CALIBRATION_SHARE = 8  # every eighth judged URL is kept for the threshold
 SMOOTHING = 2.0
 
@@ -58,81 +59,94 @@ def apply_rules(host: Column, path: Column, rules: tuple[Rule, ...]) -> tuple[Co
     return rule, verdict
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte and length of context: the cell of context and byte, and that of the context."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every length of context and byte: the number of context and byte, and that of the context.
+
+    Different contexts have different numbers, so none shares its count.
+    """
     data, bounds = text_bytes(texts)
-    codes = data.astype(np.uint64) + np.uint64(1)
+    codes = data.astype(np.int64) + 1
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    context = np.zeros(len(data), dtype=np.uint64)
+    context = np.zeros(len(data), dtype=np.int64)
     joint, alone = [], []
     for k in range(ORDER + 1):
         if k:
-            before = np.zeros(len(data), dtype=np.uint64)
+            before = np.zeros(len(data), dtype=np.int64)
             before[k:] = codes[:-k]
             before[place < k] = 0  # the start of the URL
-            context = context * np.uint64(257) + before
-        salt = np.uint64(k + 1) << np.uint64(56)
-        joint.append(mix((context * np.uint64(257) + codes) ^ salt) % np.uint64(CELLS))
-        alone.append(mix(context ^ salt ^ np.uint64(1 << 55)) % np.uint64(CELLS))
-    return np.array(joint, dtype=np.int64), np.array(alone, dtype=np.int64), bounds
-
-
-@dataclass
-class Models:
-    joint: np.ndarray  # (model, length of context, cell): counts of context and next byte
-    alone: np.ndarray  # counts of the context
-
-    def difference(self, texts: pa.Array) -> np.ndarray:
-        """Log-likelihood as an allowed URL less that as a blocked one, for each character."""
-        joint, alone, bounds = _cells(texts)
-        logs = []
-        for model in range(2):
-            chance = np.full(joint.shape[1], 1 / 256)
-            for k in range(ORDER + 1):
-                chance = (self.joint[model, k, joint[k]] + SMOOTHING * chance) / (self.alone[model, k, alone[k]] + SMOOTHING)
-            # A shared cell can count a byte oftener than its context.
-            logs.append(np.log(np.minimum(chance, 1.0)))
-        return sums_by_text(logs[0] - logs[1], bounds) / np.maximum(1, np.diff(bounds))
-
-
-def train(judged: DataFrame) -> Models:
-    """Count (url, verdict), every row; tasks send at most one row per cell, so the models' size is fixed."""
+            context = context * 257 + before
+        joint.append((context * 257 + codes) | (2 * k + 1) << 56)
+        alone.append(context | (2 * k + 2) << 56)
+    return np.array(joint), np.array(alone), bounds
+
+
+def train(judged: DataFrame) -> DataFrame:
+    """(gram, allowed, blocked): how often (url, verdict) have each context, alone and with its next byte."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * 2 * (ORDER + 1) * CELLS, dtype=np.int64)
-        for part in slices(batches, "url", 1 << 20):
-            joint, alone, bounds = _cells(part.column("url"))
-            blocked = np.repeat(np.asarray(part.column("blocked")).astype(np.int64), np.diff(bounds))
-            for kind, cells in enumerate((joint, alone)):
-                for k in range(ORDER + 1):
-                    at = ((blocked * 2 + kind) * (ORDER + 1) + k) * CELLS + cells[k]
-                    np.add.at(total, at, 1)
-        cells = np.flatnonzero(total)
-        for i in range(0, len(cells), 1 << 16):
-            yield pa.RecordBatch.from_pydict({"cell": cells[i : i + (1 << 16)], "n": total[cells[i : i + (1 << 16)]]})
-
-    got = judged.select("url", (F.col("verdict") == "block").cast("int").alias("blocked")).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(2 * 2 * (ORDER + 1) * CELLS, dtype=np.float32)
-    total[np.asarray(got["cell"])] = np.asarray(got["n"])
-    total = total.reshape(2, 2, ORDER + 1, CELLS)
-    return Models(total[:, 0], total[:, 1])
-
-
-def _scored(urls: DataFrame, models: Models) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "url", 1 << 20):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(models.difference(part.column("url")))], names=[*part.schema.names, "difference"])
+        for part in slices(batches, "url", SLICE):
+            joint, alone, bounds = _grams(part.column("url"))
+            blocked = np.repeat(np.asarray(part.column("blocked")), np.diff(bounds)) == 1
+            grams, at, n = np.unique(np.concatenate([joint, alone]), return_inverse=True, return_counts=True)
+            n_blocked = np.bincount(at.reshape(-1, len(blocked))[:, blocked].ravel(), minlength=len(grams))
+            yield pa.RecordBatch.from_pydict({"gram": grams, "allowed": n - n_blocked, "blocked": n_blocked})
 
+    marked = judged.where("url != ''").select("url", (F.col("verdict") == "block").cast("int").alias("blocked"))
+    return marked.mapInArrow(count, "gram long, allowed long, blocked long").groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+
+
+def difference(texts: pa.Array, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood as an allowed URL less that as a blocked one, for each character.
+
+    ``counts`` holds a row for each model and a column for each of the
+    ascending ``grams``, and ends with a column of zeros for all others.
+    """
+
+    def places(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(grams, wanted)
+        return np.where(np.append(grams, -1)[at] == wanted, at, len(grams))
+
+    joint, alone, bounds = _grams(texts)
+    chance = np.full((2, joint.shape[1]), 1 / 256)
+    for k in range(ORDER + 1):
+        chance = (counts[:, places(joint[k])] + SMOOTHING * chance) / (counts[:, places(alone[k])] + SMOOTHING)
+    logs = np.log(chance)
+    return sums_by_text(logs[0] - logs[1], bounds) / np.maximum(1, np.diff(bounds))
+
+
+def score(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``difference`` to rows of (row, url, ...), where ``row`` is a written, unique number.
+
+    Neighbouring rows form a block. Each block asks once for every context it
+    has, so what is joined and held in a task is small however many there are.
+    """
+    urls = urls.withColumn("block", F.shiftright("row", BLOCK_BITS))
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "url", SLICE):
+            joint, alone, bounds = _grams(part.column("url"))
+            block = np.repeat(np.asarray(part.column("block")), np.diff(bounds))
+            for b in np.unique(block):
+                grams = np.unique(np.concatenate([joint[:, block == b], alone[:, block == b]]))
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(grams), b), "gram": grams})
+
+    def answer(rows: pa.Table, known: pa.Table) -> pa.Table:
+        grams, first = np.unique(np.asarray(known["gram"], dtype=np.int64), return_index=True)
+        found = np.array([np.append(np.asarray(known[c], dtype=np.float64)[first], 0) for c in ("allowed", "blocked")])
+        scores = [difference(part.column("url"), grams, found) for part in slices(rows.to_batches(), "url", SLICE)]
+        return rows.append_column("difference", pa.array(np.concatenate([np.zeros(0), *scores])))
+
+    known = urls.select("block", "url").mapInArrow(ask, "block long, gram long").join(counts, "gram").select("block", "gram", "allowed", "blocked")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return urls.mapInArrow(run, f"{fields}, difference double")
+    return urls.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(answer, f"{fields}, difference double").drop("block")
 
 
-def threshold(calibration: DataFrame, models: Models) -> float:
+def threshold(calibration: DataFrame) -> float:
     """The difference at equal distance, in standard deviations, from allowed and blocked URLs.
 
     0 where one of them was never seen.
     """
-    rows = _scored(calibration, models).groupBy("verdict").agg(F.avg("difference").alias("mean"), F.stddev_pop("difference").alias("spread")).collect()
+    rows = calibration.groupBy("verdict").agg(F.avg("difference").alias("mean"), F.stddev_pop("difference").alias("spread")).collect()
     by = {r.verdict: (r["mean"], max(r["spread"], 1e-6)) for r in rows}
     if len(by) < 2:
         return 0.0
@@ -153,10 +167,10 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     urls = urls.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
     urls = urls.withColumns({"rule": rule, "verdict": verdict})
-    judged = urls.where(F.col("verdict").isNotNull()).select("url", "verdict")
     kept_back = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
-    models = train(judged.where(~kept_back))
-    least = threshold(judged.where(kept_back), models)
-    scored = _scored(urls.select("page_id", "host", "path", "rule", "verdict", "url"), models)
+    urls = staged(urls.withColumn("row", F.monotonically_increasing_id()), "urls")
+    judged = F.col("verdict").isNotNull()
+    scored = staged(score(urls, staged(train(urls.where(judged & ~kept_back)), "counts")), "scored")
+    least = threshold(scored.where(judged & kept_back))
     by_model = F.when((F.col("url") == "") | (F.col("difference") >= least), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "difference")

@@ -6,10 +6,13 @@ import gzip
 import hashlib
 import io
 import math
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payprep.llm import queries, url_filter, vector_search, warc
 
@@ -54,6 +57,38 @@ def test_queries_and_urls_without_a_scheme_are_read(spark):
     assert got == {1000: "allow", 1001: "block", 1002: "block", 1003: "allow"}
 
 
+def test_models_count_every_context_on_its_own(spark):
+    draw = random.Random(6)
+    made = [(i, f"http://a.{'good' if i % 2 else 'bad'}/" + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40))) for i in range(5000)]
+    pages = spark.createDataFrame(made, "page_id long, url string")
+    taught = {r.page_id for r in pages.where(F.pmod(F.xxhash64("url"), F.lit(url_filter.CALIBRATION_SHARE)) != 0).collect()}
+
+    def grams(url):
+        padded = "\0" * url_filter.ORDER + url
+        return [[(padded[i - k : i], padded[i]) for k in range(url_filter.ORDER + 1)] for i in range(url_filter.ORDER, len(padded))]
+
+    joint, alone = (Counter(), Counter()), (Counter(), Counter())
+    for i, url in made:
+        for context, byte in (g for at in grams(url) for g in at if i in taught):
+            joint[i % 2][context, byte] += 1
+            alone[i % 2][context] += 1
+
+    def log_likelihood(url, model):
+        total = 0.0
+        for at in grams(url):
+            chance = 1 / 256
+            for context, byte in at:
+                chance = (joint[model][context, byte] + url_filter.SMOOTHING * chance) / (alone[model][context] + url_filter.SMOOTHING)
+            total += math.log(chance)
+        return total / len(url)
+
+    rules = (url_filter.Rule("allow", "good", "/"), url_filter.Rule("block", "bad", "/"))
+    got = {r.page_id: r.difference for r in url_filter.judge(pages, rules).collect()}
+    assert len(got) == len(made)
+    for i, url in made[:300]:
+        assert got[i] == pytest.approx(log_likelihood(url, 1) - log_likelihood(url, 0), abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def pages():
     large, small = "päge " * 300, "short"
