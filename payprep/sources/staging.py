@@ -77,8 +77,13 @@ def staging_target(spark: SparkSession, source: str, name: str) -> str:
     return f"{shared_dir(spark)}/payprep-staged/{name}/{n}-{total}"
 
 
+def staged_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The complete copy of every target in ``folder``, in order of the targets' names."""
+    fs, root = _filesystem(spark, folder)
+    targets = sorted(s.getPath().toString() for s in fs.listStatus(root)) if fs.exists(root) else []
+    return [done[0] for t in targets if (done := complete_attempts(spark, t))]
+
+
 def latest_staged(spark: SparkSession, folder: str) -> str | None:
     """Of the targets in ``folder``, the complete copy of the last by name, if any."""
-    fs, root = _filesystem(spark, folder)
-    targets = sorted((s.getPath().toString() for s in fs.listStatus(root)), reverse=True) if fs.exists(root) else []
-    return next((done[0] for t in targets if (done := complete_attempts(spark, t))), None)
+    return next(reversed(staged_copies(spark, folder)), None)
