@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity, url_filter, vector_search, warc
+from payprep.llm import filter_audit, importance, labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, token_counts, toxicity, url_filter, vector_search, warc
 from payprep.llm.stages import table
+from payprep.session import new_run_dir
 
 # At most so many labelled documents teach a classifier.
 QUALITY_EXAMPLES = 8_000
@@ -16,6 +17,8 @@ TOXICITY_EXAMPLES = 12_000
 # Metadata that the quality model may use beside the text.
 METADATA = ("n_chars",)
 TOKENIZER = "word_bpe_49k.json"
+COUNTED_TOKENIZER = "piece_bpe_32k.model"
+MOST_TOKENS = 4096  # longer documents do not fit a model's context
 SIMILAR_PERCENT = 75
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -104,3 +107,19 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, make the archives readable by offset, and read them back."""
     return warc.archive_and_read(table(spark, folder, "pages"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of the filters."""
+    out = new_run_dir(spark, "filter-audit")
+    return filter_audit.audit(spark, f"{folder.rstrip('/')}/documents.parquet", table(spark, folder, "labels"), out)
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The length of every document in bytes and in tokens."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_TOKENIZER), MOST_TOKENS)
+
+
+def resample_to_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that reads most like the benchmark, drawn with some chance."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, seed=2024)
