@@ -4,16 +4,19 @@ Which filters a document fails is a set, kept as a mask of bits. Counted by
 part and mask, the documents give every figure of the audit, whatever the order.
 
 One filter removes texts that a smaller id holds already, so its verdict can
-change while files arrive. Files are therefore read as a stream. For every text
-the state keeps the smallest id so far and how its documents were counted. When
-a smaller id arrives, the earlier ones are taken back from the counters and
-counted as copies. A later run over new files goes on from there.
+change while files arrive. Files are therefore read as a stream. A state keyed
+by text holds the document with the smallest id so far. When a smaller id
+arrives, the earlier document's mask is taken back from the counters and the
+document is counted as a copy. A later run over new files goes on from there.
+
+The state is a table of changes, one part for each micro-batch, in which the
+smallest id of a text is the one that counts. So it may outgrow any memory.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
@@ -21,7 +24,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from payprep.sources.staging import stage_once, staged_copies
 from payprep.streaming.feed import as_glob, run_to_completion
@@ -32,9 +34,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#$%&*|]")
 NOT_CAPITAL = bytes(b for b in range(256) if not 65 <= b <= 90)
 
+KIND = ("part", "mask", "good", "toxic")
 COUNTERS = "part string, mask int, good boolean, toxic boolean, n long, n_first long"
-CHANGED = ("mask", "part", "good", "toxic", "n", "n_first")
-ARRIVED = ("mask", "part", "good", "toxic", "n", "first_id", "n_first")
+FIRST = "struct<doc_id: bigint, part: string, mask: int, good: boolean, toxic: boolean>"
+CHANGES = f"text_key binary, first {FIRST}, before {FIRST}"
 REPORT = (
     "part string, filter_order string, step int, kept long, removed long, redundant long, "
     "unique_fails long, good_lost long, toxic_lost long, shapley long"
@@ -52,8 +55,8 @@ def failed(text: str) -> int:
     )
 
 
-def judged(docs: DataFrame) -> DataFrame:
-    """(doc_id, part, text_key, mask): each text shrunk to a digest and its failures."""
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text_key, doc_id, part, mask, good, toxic): each text shrunk to a digest and its failures."""
 
     @F.arrow_udf("int")
     def mask(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -62,65 +65,46 @@ def judged(docs: DataFrame) -> DataFrame:
 
     text = F.coalesce(F.col("text"), F.lit(""))
     # A missing id counts as larger than all others.
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(doc_id.alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), F.sha2(text, 256).alias("text_key"), mask(text).alias("mask"))
-
-
-def combined(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Merge a batch's copies of a text, so that a very common one moves as few rows."""
-    kind = ["text_key", "mask", "part", "good", "toxic"]
-    for frame in frames:
-        by_id = frame.groupby([*kind, "doc_id"], as_index=False, sort=True).size()  # smallest id first
-        yield by_id.groupby(kind, as_index=False, sort=False).agg(n=("size", "sum"), first_id=("doc_id", "first"), n_first=("size", "first"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id")
+    slim = docs.select(doc_id, F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("text_key"), mask(text).alias("mask"))
+    flags = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    joined = slim.join(flags, "doc_id", "left")
+    return joined.select("text_key", "doc_id", "part", "mask", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")))
 
 
-def recount(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters when documents of one text arrive.
-
-    ``n`` counts documents and ``n_first`` those with the text's smallest id.
-    The state holds that id and, as lists, how its documents were counted.
-    """
-    # Column by column: most texts have one row, where selecting and turning a frame costs most.
-    arrived = [row for frame in frames for row in zip(*(frame[c].tolist() for c in ARRIVED), strict=True)]
-    before, *old = state.get if state.exists else (None,)
-    old = list(zip(*old, strict=True))
-    first = min([row[5] for row in arrived] + ([] if before is None else [before]))
-    changes = [(*row[:5], row[6] if row[5] == first else 0) for row in arrived]
-    new = [(*row[:4], row[6]) for row in arrived if row[5] == first]
-    if before is not None and first < before:
-        changes += [(*row[:4], 0, -row[4]) for row in old]
-    elif before is not None:
-        new += old
-    if new != old:
-        state.update((first, *map(list, zip(*new, strict=True))))
-    yield pd.DataFrame(dict(zip(CHANGED, zip(*changes, strict=True), strict=True)))
+def changed(state: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Texts whose document with the smallest id is a new one, and the one ``before`` it."""
+    new = arrived.select("text_key", F.struct("doc_id", *KIND).alias("first"), F.lit(None).cast(FIRST).alias("before"))
+    old = state.select("text_key", "first", F.col("first").alias("before"))
+    smallest = old.unionByName(new).groupBy("text_key").agg(F.min("first").alias("first"), F.min("before").alias("before"))
+    return smallest.where(F.col("before").isNull() | (F.col("first") < F.col("before")))
 
 
 def count_stream(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Bring the counters in ``folder`` up to date with a stream of documents; return them.
 
-    Each micro-batch stages its own changes under its number, so one that is
-    repeated after a stop counts once. State lies in the stream's checkpoint.
+    ``n`` counts documents and ``n_first`` those with the smallest id of their
+    text. Each micro-batch stages what it finds under its number, so one that
+    is repeated after a stop counts once.
     """
-    flags = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    known = judged(docs).join(flags, "doc_id", "left").select("text_key", "mask", "part", "doc_id", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")))
-    merged = known.mapInPandas(combined, "text_key string, mask int, part string, good boolean, toxic boolean, n long, first_id long, n_first long")
-    changes = merged.groupBy("text_key").applyInPandasWithState(
-        recount, COUNTERS, "first_id long, mask array<int>, part array<string>, good array<boolean>, toxic array<boolean>, n array<long>", "update", GroupStateTimeout.NoTimeout
-    )
-
-    def keep(batch: DataFrame, number: int) -> None:
-        stage_once(_summed(batch), f"{folder}/counters/{number:012d}")
-
-    query = changes.writeStream.foreachBatch(keep).outputMode("update").option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
-    run_to_completion(query)
     spark = docs.sparkSession
-    copies = staged_copies(spark, f"{folder}/counters")
-    return _summed(spark.read.schema(COUNTERS).parquet(*copies)) if copies else spark.createDataFrame([], COUNTERS)
 
+    def so_far(name: str, schema: str, before: str = "~") -> DataFrame:
+        copies = [c for c in staged_copies(spark, f"{folder}/{name}") if c.split("/")[-2] < before]
+        return spark.read.schema(schema).parquet(*copies) if copies else spark.createDataFrame([], schema)
 
-def _summed(counters: DataFrame) -> DataFrame:
-    return counters.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"), F.sum("n_first").alias("n_first"))
+    def take_in(batch: DataFrame, number: int) -> None:
+        turn = f"{number:012d}"
+        arrived = stage_once(judged(batch, labels), f"{folder}/documents/{turn}")
+        stage_once(arrived.groupBy(*KIND).agg(F.count("*").alias("n"), F.lit(0).cast("long").alias("n_first")), f"{folder}/totals/{turn}")
+        stage_once(changed(so_far("changes", CHANGES, turn), arrived), f"{folder}/changes/{turn}")
+
+    query = docs.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+    run_to_completion(query)
+    changes = so_far("changes", CHANGES)
+    counted = changes.select("first.*", F.lit(1).alias("by")).unionByName(changes.where("before is not null").select("before.*", F.lit(-1).alias("by")))
+    firsts = counted.groupBy(*KIND).agg(F.lit(0).cast("long").alias("n"), F.sum("by").alias("n_first"))
+    return so_far("totals", COUNTERS).unionByName(firsts).groupBy(*KIND).agg(F.sum("n").alias("n"), F.sum("n_first").alias("n_first"))
 
 
 def report(counters: DataFrame) -> DataFrame:
@@ -156,10 +140,10 @@ def audit(spark: SparkSession, documents: str, labels: DataFrame, folder: str, b
     """Audit the filters over every document in the Parquet files at ``documents``.
 
     ``part`` is a document's source, empty where it is null. A null text counts
-    as empty. Rows that repeat a document are counted each, and are copies only
-    where a smaller id holds the text. Labels are matched by id. An empty table
-    gives no rows. Files not yet seen are read in about ``batches``
-    micro-batches; ``folder`` keeps the counters and the stream's progress.
+    as empty. Of rows that repeat both id and text, all but one are copies.
+    Labels are matched by id. An empty table gives no rows. Files not yet seen
+    are read in about ``batches`` micro-batches; ``folder`` keeps the state and
+    the stream's progress.
     """
     table = spark.read.parquet(documents)
     files = -(-len(table.inputFiles()) // batches) or 1
