@@ -219,13 +219,22 @@ def balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = smp.class_counts(features, ROLES.label)
     over = smp.balance(features, "oversample", ROLES.label, [ROLES.key], counts=counts)
     under = smp.balance(features, "undersample", ROLES.label, [ROLES.key], counts=counts)
-    under = under.withColumn(ROLES.copy, F.lit(0))
+    under = under.withColumn(ROLES.copy, F.lit(0).cast("long"))
     cols = over.columns
-    return over.select(F.lit("oversample").alias("strategy"), *cols).unionByName(
-        under.select(F.lit("undersample").alias("strategy"), *cols)
+    return _int_copies(
+        over.select(F.lit("oversample").alias("strategy"), *cols).unionByName(
+            under.select(F.lit("undersample").alias("strategy"), *cols)
+        )
     )
 
 
+def _int_copies(rows: DataFrame) -> DataFrame:
+    """Copy ids as integers, the type that readers of these tables expect; fails beyond 2^31 - 1."""
+    copy = F.col(ROLES.copy)
+    too_many = F.raise_error(F.lit("a class needs more copies than an integer can number")).cast("int")
+    return rows.withColumn(ROLES.copy, F.when(copy < (1 << 31), copy.cast("int")).otherwise(too_many))
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     features, _ = _staged_features(spark, tables_dir, "stratified_split")
     return smp.stratified_split(features, ROLES.label, [ROLES.key])
@@ -237,7 +246,7 @@ def _preprocess(spark: SparkSession, tables_dir: str, strategy: str, job: str) -
 
 
 def preprocess_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _preprocess(spark, tables_dir, "oversample", "preprocess_oversample").split
+    return _int_copies(_preprocess(spark, tables_dir, "oversample", "preprocess_oversample").split)
 
 
 def preprocess_undersample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +274,7 @@ def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_then_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "split_then_fit")
-    return pre.split_then_fit(_payments(spark, tables_dir), out, ROLES)
+    return _int_copies(pre.split_then_fit(_payments(spark, tables_dir), out, ROLES))
 
 
 def stage_once(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +344,7 @@ def preprocess_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "preprocess_from_files")
     cleaned, report = _loaded_and_cleaned(spark, tables_dir, out)
     result = pre.run_preprocessing(None, out, "oversample", ROLES, cleaned=cleaned, clean_report=report)
-    return result.split
+    return _int_copies(result.split)
 
 
 # The payment graph.

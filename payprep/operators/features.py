@@ -213,9 +213,9 @@ def feature_names(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> list[str]:
 
 
 def feature_matrix(df: DataFrame, roles: Roles = DEFAULT_ROLES, keep_key: bool = True) -> tuple[DataFrame, list[str]]:
-    """Key (when present), features and label; and the feature names."""
+    """Keys (when present), features and label; and the feature names."""
     names = feature_names(df, roles)
-    keys = [k for k in (roles.key,) if keep_key and k in df.columns]
+    keys = [k for k in (*roles.extra_keys, roles.key) if keep_key and k in df.columns]
     return df.select(*keys, *names, roles.label), names
 
 

@@ -8,9 +8,9 @@ Ranking a whole class by hash would sort most of the table in one task (one
 class usually holds nearly all rows). Instead the hash's top bits give a
 bucket, which is a prefix of the hash order. Counting rows per (class, bucket)
 is a small aggregate; a running total over those counts tells, for a wanted
-number k of rows per class, the bucket in which the k-th row lies. Rows in
-lower buckets are chosen and rows in higher buckets are not, with no shuffle
-at all; only the single boundary bucket of each class is ranked exactly.
+number k of rows per class, the bucket in which the k-th row lies. Only that
+bucket of each class is sorted, which gives the k-th row. The chosen rows are
+those up to it: a filter over one scan, with no shuffle.
 Oversampling needs the global hash rank of the rows of the smaller classes;
 it is the bucket's offset plus the row number within the bucket.
 """
@@ -71,52 +71,49 @@ def mark_first_k(
     """Add boolean ``flag``: the row is among the first ``quotas[class]`` rows of
     its class in seeded hash order.
 
-    Only the boundary bucket of each class is sorted; every other row is
-    decided by comparing its bucket with the boundary, a narrow projection.
+    The last such row is found first, for which only labels and keys are read.
+    Marking is then a comparison with it: a projection of ``df``.
+    """
+    last = _last_chosen(df.select(label, *key_cols), label, key_cols, purpose, quotas, counts, seed)
+    place = F.struct(seeded_hash(seed, purpose, *key_cols), *key_cols)
+    types = ["bigint", *[df.schema[c].dataType.simpleString() for c in key_cols]]
+
+    def chosen(c: object) -> F.Column:
+        if c in last:
+            return place <= F.struct(*[F.lit(v).cast(t) for v, t in zip(last[c], types, strict=True)])
+        return F.lit(quotas.get(c, 0) >= counts[c])
+
+    return df.withColumn(flag, F.coalesce(*[F.when(F.col(label) == F.lit(c), chosen(c)) for c in counts], F.lit(False)))
+
+
+def _last_chosen(
+    keys: DataFrame, label: str, key_cols: list[str], purpose: str, quotas: dict[object, int], counts: dict[object, int], seed: int
+) -> dict[object, tuple]:
+    """(hash, *key) of the last row within the quota, for each class that is not taken whole.
+
+    Counts per hash bucket tell in which bucket it lies; only that one is sorted.
     """
-    spark = df.sparkSession
-    bits = bucket_bits(max(counts.values()) if counts else 1)
-    marked = _hash_and_bucket(df, key_cols, purpose, seed, bits)
     partial = {c: q for c, q in quotas.items() if 0 < q < counts[c]}
-    cuts: dict[object, tuple[int, int]] = {}
-    if partial:
-        per_bucket = marked.where(_label_in(label, partial)).groupBy(label, "_b").count()
-        upto = Window.partitionBy(label).orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        quota_col = F.coalesce(
-            *[F.when(F.col(label) == F.lit(c), F.lit(q)) for c, q in partial.items()]
-        )
-        boundary = (
-            per_bucket.withColumn("_upto", F.sum("count").over(upto))
-            .withColumn("_before", F.col("_upto") - F.col("count"))
-            .where((F.col("_before") < quota_col) & (quota_col <= F.col("_upto")))
-            .select(label, "_b", "_before")
-            .collect()
-        )
-        cuts = {r[label]: (int(r["_b"]), int(partial[r[label]] - r["_before"])) for r in boundary}
-
-    # Boundary bucket per class: -1 chooses nothing, 2**bits chooses everything.
-    def cut_bucket(c) -> int:
-        if c in cuts:
-            return cuts[c][0]
-        return (1 << bits) if quotas.get(c, 0) >= counts.get(c, 0) else -1
-
-    labels = list(counts)
-    cut_col = F.coalesce(*[F.when(F.col(label) == F.lit(c), F.lit(cut_bucket(c))) for c in labels], F.lit(-1))
-    marked = marked.withColumn("_cut", cut_col)
-    settled = marked.where(F.col("_b") != F.col("_cut")).withColumn(flag, F.col("_b") < F.col("_cut"))
-    if not cuts:
-        return settled.drop("_h", "_b", "_cut")
-    need_col = F.coalesce(*[F.when(F.col(label) == F.lit(c), F.lit(n)) for c, (_, n) in cuts.items()])
-    in_bucket = Window.partitionBy(label).orderBy("_h", *key_cols)
-    boundary_rows = (
-        marked.where(F.col("_b") == F.col("_cut"))
-        .withColumn("_r", F.row_number().over(in_bucket))
-        .withColumn(flag, F.col("_r") <= need_col)
-        .drop("_r")
+    if not partial:
+        return {}
+    bits = bucket_bits(max(counts.values()))
+    hashed = _hash_and_bucket(keys, key_cols, purpose, seed, bits).where(_label_in(label, partial))
+    upto = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quota = F.coalesce(*[F.when(F.col(label) == F.lit(c), F.lit(q)) for c, q in partial.items()])
+    reached = (
+        hashed.groupBy(label, "_b").count()
+        .withColumn("_upto", F.sum("count").over(upto))
+        .where((F.col("_upto") - F.col("count") < quota) & (quota <= F.col("_upto")))
+        .collect()
     )
-    return settled.unionByName(boundary_rows).drop("_h", "_b", "_cut")
+    in_cut = F.lit(False)
+    for r in reached:
+        in_cut = in_cut | ((F.col(label) == F.lit(r[label])) & (F.col("_b") == F.lit(r["_b"])))
+    need = {r[label]: partial[r[label]] - (r["_upto"] - r["count"]) for r in reached}
+    needed = F.coalesce(*[F.when(F.col(label) == F.lit(c), F.lit(n)) for c, n in need.items()])
+    order = Window.partitionBy(label).orderBy("_h", *key_cols)
+    last = hashed.where(in_cut).withColumn("_r", F.row_number().over(order)).where(F.col("_r") == needed)
+    return {r[label]: tuple(r[c] for c in ("_h", *key_cols)) for r in last.collect()}
 
 
 def _require_classes(counts: dict[object, int], what: str) -> None:
@@ -162,13 +159,10 @@ def oversample(
     _require_classes(counts, "oversampling")
     n_max = max(counts.values())
     cols = df.columns
-    originals = df.withColumn(copy_col, F.lit(0))
+    originals = df.withColumn(copy_col, F.lit(0).cast("long"))
     smaller = {c: n for c, n in counts.items() if n < n_max}
     if not smaller:
         return originals.select(*_with_copy(cols, key_cols, copy_col))
-    deficit_max = max(n_max - n for n in smaller.values())
-    if deficit_max >= 2**31:
-        raise SamplingError("a class needs more copies than copy ids can number")
 
     bits = bucket_bits(max(smaller.values()))
     rows = _hash_and_bucket(df.where(_label_in(label, smaller)), key_cols, "over", seed, bits)
@@ -198,7 +192,7 @@ def oversample(
         parts = max(default_parallelism, math.ceil(deficit / 2_000_000))
         d = spark.range(1, deficit + 1, numPartitions=parts).select(
             F.lit(c).cast(label_type).alias(label),
-            F.col("id").cast("int").alias(copy_col),
+            F.col("id").alias(copy_col),
             (F.lit(1) + F.pmod(seeded_hash(seed, "over", F.lit(str(c)), F.col("id")), F.lit(n_c))).alias(
                 "_rank"
             ),

@@ -14,9 +14,9 @@ the split quotas, because resampling sizes are exact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payprep.config import DEFAULT_ROLES, DEFAULT_SEED, DEFAULT_TEST_SIZE, Roles
@@ -25,6 +25,7 @@ from payprep.operators import reports
 from payprep.operators import sampling as smp
 from payprep.operators.clean import CleanReport, clean
 from payprep.operators.rowid import assign_row_ids
+from payprep.sources import landing
 from payprep.sources.staging import stage_once
 
 
@@ -79,8 +80,7 @@ def _stage_reports(out_dir: str, frames: dict[str, DataFrame], name: str) -> Dat
     """Write several small reports as one table of (report, position, row as JSON).
 
     One write job instead of one per report; each report keeps its own columns
-    inside the JSON text, and ``payprep.plans.preprocess.read_report`` turns a
-    report back into its own DataFrame.
+    inside the JSON text.
     """
     parts = [
         frame.select(F.lit(key).alias("report"), F.to_json(F.struct(*frame.columns)).alias("row"))
@@ -92,11 +92,6 @@ def _stage_reports(out_dir: str, frames: dict[str, DataFrame], name: str) -> Dat
     return stage_once(combined.coalesce(1), f"{out_dir}/reports/{name}")
 
 
-def read_report(reports: DataFrame, name: str, schema: str) -> DataFrame:
-    """One report out of a staged report table, with its own columns."""
-    return reports.where(F.col("report") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
-
-
 def run_preprocessing(
     payments: DataFrame,
     out_dir: str,
@@ -118,9 +113,11 @@ def run_preprocessing(
     if cleaned is None:
         cleaned, clean_report = clean_and_stage(payments, out_dir, roles)
 
-    encoded, vocab, scaler = feat.encode_and_scale(cleaned, roles)
-    vocab = stage_once(vocab.coalesce(1), f"{out_dir}/vocabulary")
-    scaler = stage_once(scaler.coalesce(1), f"{out_dir}/scaler")
+    # Encoding uses the staged state, also where an earlier run has fitted it.
+    vocab = stage_once(feat.fit_vocabulary(cleaned, roles.categorical).coalesce(1), f"{out_dir}/vocabulary")
+    scaler = stage_once(feat.fit_scaler(cleaned, roles.numeric).coalesce(1), f"{out_dir}/scaler")
+    codes, n_codes = feat.materialize_small(vocab)
+    encoded = feat.scale(feat.encode(cleaned, codes, roles.categorical, strict=True, vocab_size=n_codes), scaler)
     features, names = feat.feature_matrix(encoded, roles)
 
     counts = smp.class_counts(cleaned, roles.label)
@@ -143,20 +140,16 @@ def run_preprocessing(
         balanced = smp.undersample(features, roles.label, [roles.key], seed, counts)
         keys = [roles.key]
         balanced_counts = under_counts
-    # The split counts rows per hash bucket before it writes; keeping the
-    # balanced rows avoids computing the resampling twice.
-    balanced = balanced.persist()
     split = smp.stratified_split(
         balanced, roles.label, keys, test_size, seed, counts=balanced_counts
     )
     split = stage_once(split, f"{out_dir}/split", partition_by=["split"])
-    balanced.unpersist()
     quotas, n_train, n_test = smp.split_quotas(balanced_counts, test_size)
     report_frames["split_sizes"] = spark.createDataFrame(
         [("train", n_train), ("test", n_test)], "split string, n_rows bigint"
     )
     _stage_reports(out_dir, report_frames, "balance")
-    ordered = split.select(*keys, *names, roles.label, "split")
+    ordered = split.select(*[c for c in roles.extra_keys if c in split.columns], *keys, *names, roles.label, "split")
     return PreprocessResult(
         cleaned=cleaned,
         encoded=encoded,
@@ -170,6 +163,25 @@ def run_preprocessing(
     )
 
 
+def preprocess_folder(
+    spark: SparkSession, folder: str, out_dir: str, strategy: str = "oversample", roles: Roles = DEFAULT_ROLES
+) -> PreprocessResult:
+    """The whole run over a folder of exported CSV files, from its path to the split.
+
+    Lines that do not fit their file's header or types influence nothing; they
+    are written to ``set_aside`` under ``out_dir`` as (path, line_no, line,
+    reason). The staged ``cleaned`` table tells which line has which ``row_id``.
+    """
+    smp.check_strategy(strategy)
+    lines = landing.read_lines(spark, folder, out_dir)
+    landing.discover_csv(lines)
+    parsed = stage_once(landing.parse_or_set_aside(lines), f"{out_dir}/parsed")
+    stage_once(parsed.where("reason is not null").select("path", "line_no", "line", "reason"), f"{out_dir}/set_aside")
+    roles = replace(roles, extra_keys=("path", "line_no"))
+    cleaned, report = clean_and_stage(parsed.where("reason is null").drop("line", "reason"), out_dir, roles)
+    return run_preprocessing(None, out_dir, strategy, roles, cleaned=cleaned.drop("line_no"), clean_report=report)
+
+
 def split_then_fit(
     payments: DataFrame,
     out_dir: str,
@@ -204,7 +216,7 @@ def split_then_fit(
     train_x, test_x = prepare(train), prepare(test)
     quotas, _, _ = smp.split_quotas(counts, test_size)
     train_balanced = smp.oversample(train_x, roles.label, [roles.key], roles.copy, seed, quotas)
-    test_rows = test_x.withColumn(roles.copy, F.lit(0))
+    test_rows = test_x.withColumn(roles.copy, F.lit(0).cast("long"))
     names = feat.feature_names(train_x, roles)
     cols = [roles.key, roles.copy, *names, roles.label]
     return train_balanced.select(*cols, F.lit("train").alias("split")).unionByName(

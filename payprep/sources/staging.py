@@ -29,6 +29,12 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from its storage's root on, without scheme and host."""
+    fs, hpath = _filesystem(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+
+
 def complete_attempts(spark: SparkSession, target: str) -> list[str]:
     """Folders under ``target`` holding a complete copy, earliest first."""
     fs, root = _filesystem(spark, target.rstrip("/"))
