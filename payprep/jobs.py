@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from payprep.config import DEFAULT_ROLES
 from payprep.operators import clean as cln
 from payprep.operators import features as feat
-from payprep.operators import graph, history
+from payprep.operators import drift, graph, history
 from payprep.operators import profile as prof
 from payprep.operators import reports as rep
 from payprep.operators import sampling as smp
 from payprep.operators.approx import approx_median_fill, amount_quantiles, top_merchants
 from payprep.operators.rowid import assign_row_ids as _assign_row_ids
-from payprep.plans import model
+from payprep.plans import backtest, model
 from payprep.plans import preprocess as pre
 from payprep.session import new_run_dir
-from payprep.sources import landing
+from payprep.sources import graph_files, landing
 from payprep.sources.staging import stage_once as _stage_once
 from payprep.sources.staging import staging_target
 from payprep.sources.tables import read_table, table_path
@@ -389,6 +389,11 @@ def graph_features_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def graph_load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment graph as files for bulk loading; returns the written nodes."""
+    return graph_files.export_graph(_payments(spark, tables_dir), new_run_dir(spark, "graph_load_export"))[0]
+
+
 # Features from the past.
 
 
@@ -412,6 +417,19 @@ def merchant_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return featured
 
 
+# Watching a model over time.
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each week of the feed has moved from the payments a model learns from."""
+    return drift.feature_drift(_payments(spark, tables_dir), read_table(spark, tables_dir, "payment_feed"))
+
+
+def out_of_time_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's payments scored by a model of the months before; metrics stay in the run folder."""
+    return backtest.backtest(_payments(spark, tables_dir), new_run_dir(spark, "out_of_time_backtest"))
+
+
 # Fraud models.
 
 

@@ -51,24 +51,31 @@ def complete_attempts(spark: SparkSession, target: str) -> list[str]:
 
 
 def stage_once(
-    df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None
+    df: DataFrame,
+    target: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    write_options: dict[str, str] | None = None,
+    read_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` under ``target`` unless a complete copy exists; read it back.
 
     Reading back from storage also cuts the plan's lineage, so later stages
-    never recompute this one, even after losing executors.
+    never recompute this one, even after losing executors. Text formats hold no
+    types, so they are read with those of ``df``.
     """
     spark = df.sparkSession
     done = complete_attempts(spark, target)
     if not done:
         name = f"{ATTEMPT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{target.rstrip('/')}/{name}"
-        writer = df.write.mode("errorifexists").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt).options(**(write_options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         done = complete_attempts(spark, target)
-    return spark.read.format(fmt).load(done[0])
+    reader = spark.read.format(fmt).options(**(read_options or {}))
+    return (reader if fmt == "parquet" else reader.schema(df.schema)).load(done[0])
 
 
 def staging_target(spark: SparkSession, source: str, name: str) -> str:
