@@ -128,11 +128,17 @@ def drop_null_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cln.impute_mode(_payments(spark, tables_dir))[0]
+    """Text columns filled with their modes; the fill values stay in the run folder."""
+    filled, fills = cln.impute_mode(_payments(spark, tables_dir))
+    _stage_once(fills.coalesce(1), f"{new_run_dir(spark, 'impute_mode')}/fills")
+    return filled
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cln.impute_median(_payments(spark, tables_dir), exclude=(ROLES.label,))[0]
+    """Numbers filled with their medians; the fill values stay in the run folder."""
+    filled, fills = cln.impute_median(_payments(spark, tables_dir), exclude=(ROLES.label,))
+    _stage_once(fills.coalesce(1), f"{new_run_dir(spark, 'impute_median')}/fills")
+    return filled
 
 
 def approx_median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +147,10 @@ def approx_median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir)
+    """The cleaned payments; the reports of cleaning stay in the run folder."""
+    cleaned, report = cln.clean(_payments(spark, tables_dir), ROLES)
+    pre.stage_clean_report(report, new_run_dir(spark, "clean_payments"))
+    return cleaned
 
 
 # Features.

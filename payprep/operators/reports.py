@@ -207,7 +207,9 @@ def amount_stats_by_class(df: DataFrame) -> DataFrame:
     """n, mean, exact median, population std, min and max of amount per label."""
     amounts = df.where(F.col("fraud").isNotNull()).select("fraud", _amount().alias("amount"))
     labels = [r["fraud"] for r in amounts.select("fraud").distinct().collect()]
-    medians = [(c, exact_medians(amounts.where(F.col("fraud") == c), ["amount"])["amount"]) for c in labels]
+    of_class = amounts.select(*[F.when(F.col("fraud") == c, F.col("amount")).alias(str(c)) for c in labels])
+    found = exact_medians(of_class, [str(c) for c in labels])
+    medians = [(c, found[str(c)]) for c in labels]
     stats = amounts.groupBy("fraud").agg(
         F.count("amount").alias("n"),
         F.avg("amount").alias("mean"),

@@ -31,9 +31,44 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of the non-null values of each numeric column.
 
     An even count gives the mean of the two middle values; an all-null column
-    gives ``None``. NaN must already be null.
+    gives ``None``. NaN must already be null. All columns are searched in the
+    same passes: one estimates a narrow range around each median, one counts
+    exactly, and one ranks the few values in between.
     """
-    return {c: _median_by_selection(df.select(F.col(c).cast("double").alias("x"))) for c in cols}
+    if not cols:
+        return {}
+    x = {c: F.col(c).cast("double") for c in cols}
+    margin = 3.0 / NARROWING_ACCURACY
+    around = [0.5 - margin, 0.5 + margin]
+    seen = df.agg(*[F.struct(F.count(v).alias("n"), F.percentile_approx(v, around, NARROWING_ACCURACY).alias("around")) for v in x.values()]).first()
+    sizes = {c: s["n"] for c, s in zip(cols, seen, strict=True)}
+    ends = {c: s["around"] for c, s in zip(cols, seen, strict=True) if s["n"]}
+    medians: dict[str, float | None] = dict.fromkeys(cols)
+    if not ends:
+        return medians
+
+    # Exact counts tell whether the middle lies between the estimates.
+    counts = df.agg(*[F.struct(F.count_if(x[c] < lo).alias("below"), F.count_if(x[c].between(lo, hi)).alias("inside")) for c, (lo, hi) in ends.items()]).first()
+    ranks: dict[str, tuple[int, int]] = {}
+    for (c, (lo, hi)), counted in zip(ends.items(), counts, strict=True):
+        first, second = (k - counted["below"] for k in ((sizes[c] - 1) // 2, sizes[c] // 2))
+        held = first >= 0 and second < counted["inside"]
+        if held and lo == hi:
+            medians[c] = lo
+        elif held and counted["inside"] <= RANKING_DISTINCT_LIMIT:
+            ranks[c] = first, second
+        else:
+            medians[c] = _median_by_selection(df.select(x[c].alias("x")))
+    if ranks:
+        near = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.when(x[c].between(*ends[c]), x[c]).alias("x")) for c in ranks]))
+        freq = df.select(near.alias("p")).select("p.*").where("x is not null").groupBy("c", "x").count()
+        upto = freq.withColumn("upto", F.sum("count").over(Window.partitionBy("c").orderBy("x")))
+        picks = [
+            F.min(F.when(F.col("upto") > F.coalesce(*[F.when(F.col("c") == c, k[i]) for c, k in ranks.items()]), F.col("x"))).alias(f"r{i}")
+            for i in (0, 1)
+        ]
+        medians |= {r["c"]: (r["r0"] + r["r1"]) / 2.0 for r in upto.groupBy("c").agg(*picks).collect()}
+    return medians
 
 
 def grouped_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:

@@ -63,19 +63,21 @@ def clean_and_stage(
     cleaned, report = clean(payments, roles)
     keyed = assign_row_ids(cleaned, roles.key) if with_row_ids else cleaned
     cleaned = stage_once(keyed, f"{out_dir}/cleaned")
-    _stage_reports(
-        out_dir,
-        {
-            "table_profile": report.table_profile,
-            "null_profile": report.null_profile,
-            "dropped_columns": report.dropped_columns,
-            "fills": report.fills,
-        },
-        "cleaning",
-    )
+    stage_clean_report(report, out_dir)
     return cleaned, report
 
 
+def stage_clean_report(report: CleanReport, out_dir: str) -> DataFrame:
+    """Write what cleaning saw and did: shape, gaps, dropped columns and fill values."""
+    frames = {
+        "table_profile": report.table_profile,
+        "null_profile": report.null_profile,
+        "dropped_columns": report.dropped_columns,
+        "fills": report.fills,
+    }
+    return _stage_reports(out_dir, frames, "cleaning")
+
+
 def _stage_reports(out_dir: str, frames: dict[str, DataFrame], name: str) -> DataFrame:
     """Write several small reports as one table of (report, position, row as JSON).
 
