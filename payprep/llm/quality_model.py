@@ -165,15 +165,16 @@ def score(docs: DataFrame, machine: Machine, metadata: tuple[str, ...] = (), col
 
     ``score`` is the chance, 0 to 1, that it is good text. A null text counts
     as empty and is scored by its structure. Repeated rows are scored each.
+    Only the scores come back from Python; ``columns`` never go there.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def good(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter = Splitter(SPACES)
-        for part in slices(batches):
-            x = features(part.column("text"), [part.column(c) for c in metadata], splitter)
-            scores = pa.array(machine.score(x).astype(np.float64))
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), scores], names=[*columns, "score"])
+        for batch in batches:
+            parts = slices([pa.RecordBatch.from_struct_array(batch)])
+            scores = [machine.score(features(p.column("text"), [p.column(c) for c in metadata], splitter)) for p in parts]
+            yield pa.array(np.concatenate(scores).astype(np.float64) if scores else [], pa.float64())
 
-    read = docs.select(*dict.fromkeys([*columns, "text", *metadata]))
-    fields = ", ".join(f"`{c}` {read.schema[c].dataType.simpleString()}" for c in columns)
-    return read.mapInArrow(run, f"{fields}, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = docs.select(*columns, good(F.struct("text", *metadata)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payprep.llm.near_duplicates import possibly_in
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 CELLS = 1 << 15
@@ -82,7 +84,7 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, co
     """``columns`` of every document with its counts, ``likelihood`` and ``kept``.
 
     ``ratios`` become a constant of the query. A null text counts as empty: it
-    has no words and fails the rules.
+    has no words and fails the rules. Repeated rows are judged each.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
@@ -109,7 +111,12 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, co
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, trusted) for every document; trusted are all that people marked as good text."""
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
-    return marked.select("text", F.col("good").isNotNull().alias("trusted"))
+    """(text, trusted) for every document; trusted are all that people marked as good text.
+
+    A bitmap of the marked ids tells most other documents apart, so only texts
+    that may be trusted are moved to meet their label, at every size alike.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    marked = possibly_in(docs.select("doc_id", "text"), good)
+    unsure = marked.where("possible").join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
+    return unsure.select("text", F.col("good").isNotNull().alias("trusted")).unionByName(marked.where("not possible").select("text", F.lit(False).alias("trusted")))

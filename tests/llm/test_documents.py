@@ -148,6 +148,29 @@ def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(3, one + " more"), (None, other), (5, third)], key=str)
 
 
+def test_pipeline_keeps_columns_whatever_their_names(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    # Names that the operators give to their own results.
+    own = {c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in ("score", "kept", "n_words", "predicted", "base_failed", "possible", "trusted", "size", "document")}
+    docs = spark.read.parquet(f"{source}/documents.parquet").withColumns(own)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    known = {r.doc_id: tuple(r) for r in docs.collect()}
+    good = {r.doc_id for r in labels.where("quality = 1").collect()}
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = Counter(r.doc_id for r in left.collect())
+        left = stage(spark, left, str(tmp_path)).cache()
+        rows = [tuple(r) for r in left.collect()]
+        assert left.columns == docs.columns and rows and all(r == known[r[0]] for r in rows), name
+        assert {r[0] for r in rows} <= before.keys()
+        if name == "quality classifier":
+            assert len(good & {r[0] for r in rows}) >= 0.9 * len(good)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {r.doc_id for r in left.collect()}
+
+
 def rule_counts(text: str | None) -> tuple:
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
