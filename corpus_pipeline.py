@@ -14,16 +14,21 @@ from payprep.llm import mixing, near_duplicates, quality_model, quality_rules, q
 from payprep.llm.stages import staged, table
 
 
+def whole(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each document as one column beside those to work on, so that no result can take the name of another column."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier takes for bad text."""
     machine = queries.quality_machine(spark, sf_dir, docs)
-    return quality_model.score(docs, machine, queries.METADATA, tuple(docs.columns)).where("predicted = 1").select(docs.columns)
+    return quality_model.score(whole(docs, "text", *queries.METADATA), machine, queries.METADATA, ("document",)).where("predicted = 1").select("document.*")
 
 
 def by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves or read unlike trusted text."""
     ratios = queries.trusted_ratios(spark, sf_dir, docs)
-    return quality_rules.judge(docs, ratios, columns=tuple(docs.columns)).where("kept").select(docs.columns)
+    return quality_rules.judge(whole(docs, "text"), ratios, columns=("document",)).where("kept").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
