@@ -83,6 +83,10 @@ def fraud_rate_by_age_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.fraud_rate_by_age_gender(_payments(spark, tables_dir))
 
 
+def fraud_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.fraud_cube(_payments(spark, tables_dir))
+
+
 def amount_stats_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.amount_stats_by_class(_payments(spark, tables_dir))
 

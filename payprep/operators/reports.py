@@ -203,6 +203,37 @@ FROM payments WHERE fraud IS NOT NULL GROUP BY age, gender
 """
 
 
+CUBE = ("category", "age", "gender", "week")
+
+
+def fraud_cube(df: DataFrame) -> DataFrame:
+    """Payments and frauds for every combination of category, age, gender and week, with all subtotals.
+
+    ``grouped_by`` names the columns of a row's level, so a total over all ages
+    and the payments without an age stay apart. Payments are counted at the
+    finest level first; subtotals add up those counts, not the payments.
+    """
+    week = F.floor(F.col("step") / 7).cast("int").alias("week")
+    finest = (
+        df.where(F.col("fraud").isNotNull())
+        .groupBy("category", "age", "gender", week)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraud") == 1).alias("n_fraud"))
+    )
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    levels = finest.cube(*CUBE).agg(level.alias("grouped_by"), F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"))
+    return levels.select("grouped_by", *CUBE, "n", "n_fraud", percent(F.col("n_fraud"), F.col("n")).alias("fraud_pct"))
+
+
+FRAUD_CUBE_SQL = """
+WITH p AS (SELECT category, age, gender, CAST(floor(step / 7.0) AS INTEGER) AS week, fraud FROM payments WHERE fraud IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(age) = 0 THEN 'age' END,
+                 CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(week) = 0 THEN 'week' END) AS grouped_by,
+       category, age, gender, week, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE fraud = 1) AS BIGINT) AS n_fraud,
+       100.0 * count(*) FILTER (WHERE fraud = 1) / count(*) AS fraud_pct
+FROM p GROUP BY CUBE (category, age, gender, week)
+"""
+
+
 def amount_stats_by_class(df: DataFrame) -> DataFrame:
     """n, mean, exact median, population std, min and max of amount per label."""
     amounts = df.where(F.col("fraud").isNotNull()).select("fraud", _amount().alias("amount"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from conftest import duck, duck_rows, rows_of
 
@@ -124,3 +126,14 @@ def test_cleaning_and_split_sql_match(spark, sf001):
     assert rows_of(jobs.class_counts_by_split(spark, sf001)) == duck_rows(
         con, preprocess.class_counts_by_split_sql(cleaned)
     )
+
+
+def test_fraud_cube_keeps_missing_values_and_totals_apart(spark, sf0001):
+    cube = jobs.fraud_cube(spark, sf0001)
+    rows = rows_of(cube)
+    assert rows == duck_rows(duck(sf0001), reports.FRAUD_CUBE_SQL)
+    levels = Counter()
+    for level, _, _, _, _, n, n_fraud, _ in rows:
+        levels[level] += n + n_fraud * 10**9
+    assert len(levels) == 16 and len(set(levels.values())) == 1
+    assert cube.where("grouped_by = 'age' and age is null").count() == cube.where("grouped_by = ''").count() == 1
