@@ -2,10 +2,10 @@
 
 Documents become token ids. Pieces are packed best-fit, largest first, inside
 each task. Nearly full sequences are finished; the others go on as if they were
-pieces themselves and are packed again, a few tasks' leftovers together, until
-one task has seen the last of them. What a task passes on is bounded: it keeps
-back its emptiest sequences and finishes the rest, so no level of the tree
-grows with the corpus.
+pieces themselves and are packed again, a few tasks' leftovers together, by
+fewer tasks each time. Best fit leaves a task at most one sequence that is half
+empty or more, so the tree can end where its tasks are full: another round
+could save less than one sequence a task.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ from payprep.llm.words import slices
 LENGTH = 2048
 NEARLY_FULL = 8  # free places that are not worth another round
 FAN_IN = 8  # tasks whose leftovers meet in one
-PASSED_ON = 4096  # sequences that a task passes on at the most
-TASK_PIECES = 200_000  # pieces packed together in the first round
+TASK_PIECES = 200_000  # pieces or sequences packed together
 _CACHED = 600_000  # encoded words that a task remembers
 _ENCODED = 5_000  # words encoded at once
 _TOGETHER = 100  # words in one call's text
 _MARK = "~"  # stands between them
+_CLOSING = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"  # may follow a word; no part of a special token's end
 
 
 def _encoded(encoder: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
@@ -52,14 +52,28 @@ def _encoded(encoder: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]
             start = end + 4
 
 
+def _parted(word: str) -> tuple[str, str]:
+    """A word without its capital and its closing punctuation, and that punctuation."""
+    if "<" in word:  # it may hold a special token, which is found as it is written
+        return word, ""
+    stem = word.rstrip(_CLOSING)
+    # Below this letter, the first whose small form is two characters, case and kind are plain.
+    if not stem or not (stem[-1].isalpha() and stem[-1] < "\u0130"):
+        stem = word
+    small = stem.lower() if stem.isascii() else stem[0].lower() + stem[1:] if stem[0] < "\u0130" else stem
+    return small, word[len(stem) :]
+
+
 def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids) with ids as little-endian 32-bit numbers.
 
     Each document's ids are followed by ``end``. Only documents longer than
     ``length`` are cut, into pieces of that length and a last, shorter one. A
     null text is empty: its only id is ``end``. ``tokenizer`` is the path of a
-    tokenizer file whose tokens never cross white space, with one for ``~``
-    alone; its content travels with the job. Parts between spaces are encoded once and remembered.
+    tokenizer file that ignores case, whose tokens never cross white space or
+    join letters and punctuation, with one for ``~`` alone; its content travels
+    with the job. Words and the punctuation behind them are encoded once and
+    remembered.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -75,7 +89,9 @@ def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
             if len(known) + len(new) > _CACHED:
                 known = {"": b""}
                 new = list(set().union(*texts) - known.keys())
-            known.update(_encoded(encoder, new))
+            parts = list(map(_parted, new))
+            known.update(_encoded(encoder, list(set().union(*parts) - known.keys())))
+            known.update((word, known[stem] + known[closing]) for word, (stem, closing) in zip(new, parts, strict=True))
             rows = []
             for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + last
@@ -125,10 +141,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def _packed(items: pd.DataFrame, capacity: int, first_id: int) -> pd.DataFrame:
     """Add the sequence of every item, its offset there, the sequence's fill and whether it goes on."""
     bins, offsets, fills = best_fit(items["length"].to_numpy(), capacity)
-    going_on = np.flatnonzero(fills < capacity - NEARLY_FULL)
-    going_on = going_on[np.argsort(fills[going_on], kind="stable")][:PASSED_ON]
-    goes_on = np.zeros(len(fills), dtype=bool)
-    goes_on[going_on] = True
+    goes_on = fills < capacity - NEARLY_FULL
     return items.assign(sequence_id=first_id + bins, offset=offsets, fill=fills[bins], goes_on=goes_on[bins])
 
 
@@ -161,9 +174,12 @@ def pack(pieces: DataFrame, capacity: int = LENGTH) -> DataFrame:
     placed = staged(_pack_tasks(pieces, capacity, 0), "level-0")
     tasks = placed.rdd.getNumPartitions()
     moves, level, last = [], 0, placed
-    while tasks > 1 or level == 0:
-        level, tasks = level + 1, -(-tasks // FAN_IN)
+    while True:
         leftovers = last.where("goes_on and offset = 0").select(F.col("sequence_id").alias("item"), F.col("fill").alias("length"))
+        fewer = max(1, -(-tasks // FAN_IN), -(-leftovers.count() // TASK_PIECES))
+        if level and fewer >= tasks:
+            break
+        level, tasks = level + 1, fewer
         ordered = leftovers.repartition(tasks, "item").sortWithinPartitions("length", "item")
         last = staged(_pack_tasks(ordered, capacity, level), f"level-{level}")
         moves.append(last)
