@@ -13,7 +13,7 @@ from payprep.session import new_run_dir
 
 # At most so many labelled documents teach a classifier.
 QUALITY_EXAMPLES = 8_000
-TOXICITY_EXAMPLES = 12_000
+TOXICITY_EXAMPLES = 4_000
 # Metadata that the quality model may use beside the text.
 METADATA = ("n_chars",)
 TOKENIZER = "word_bpe_49k.json"

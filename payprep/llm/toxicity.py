@@ -1,10 +1,13 @@
 """Toxicity scored by the nearest labelled examples.
 
-Labelled documents are kept in an inverted index over the words that tell
-toxic from harmless text, weighted by TF-IDF. A document is compared with them
-by cosine, and its nearest examples vote, near ones with more weight. Each
-posting list stores the largest weight in every block of examples, so blocks
-that cannot hold one of the nearest are skipped and the result stays exact.
+Labelled documents are kept in an inverted index over all their words. A word
+weighs more the rarer it is (TF-IDF) and the more its examples lean to one
+label, so that likeness in what tells toxic from harmless text counts most. A
+document is compared with the examples by cosine over its whole text, and its
+nearest examples vote, near ones with more weight. Each posting list stores the
+largest weight in every block of examples, so blocks that cannot hold one of
+the nearest are skipped and the result stays exact. Examples that are much
+alike stand together, or no block could be told from another.
 """
 
 from __future__ import annotations
@@ -21,102 +24,124 @@ from payprep.llm.words import NOT_ALPHANUMERIC, Splitter, slices
 
 NEIGHBOURS = 15
 BLOCK = 256
-PRIOR_WEIGHT = 0.3  # votes of an unseen example at the base rate
-TELLING_RATIO = 8.0  # how much likelier a kept word is in toxic text
+COMMON = 1 / 8  # words in this share of the examples have lists with a place for each
+PRIOR_WEIGHT = 0.05  # say of the share of toxic examples, beside the neighbours' cosines
 
 
 @dataclass
 class Index:
-    """Examples that hold at least one telling word, and how common toxic text is beside them."""
+    """All words of all examples, with what is needed to weigh and to skip them."""
 
     words: np.ndarray  # hashes, ascending
-    rarity: np.ndarray  # inverse document frequency of each
+    factors: np.ndarray  # what one occurrence of each weighs
+    unseen: float  # the same for a word that no example holds
     ids: np.ndarray
     toxic: np.ndarray
     weights: np.ndarray  # postings: word by word, in order of examples
     examples: np.ndarray
     bounds: np.ndarray  # (word, block): where its postings begin; one column more
     most: np.ndarray  # (word, block): largest weight in the block
-    base_rate: float  # share of toxic examples among those with no telling word
-    prior: float  # share of toxic examples among all
+    common: np.ndarray  # each word's row in ``lists``, or -1
+    lists: np.ndarray  # (common word, block, example in it): weights, 0 where the word is missing
+    prior: float  # share of toxic examples
+
+    def weigh(self, rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """(place in the index, weight) of words; -1 for unseen ones, which lengthen the text's vector all the same."""
+        at = np.full(len(hashes), -1)
+        if len(self.words):
+            near = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            at = np.where(self.words[near] == hashes, near, -1)
+        return at, _normalised(rows, (1 + np.log(counts)) * np.append(self.factors, self.unseen)[at], n)
+
+    def _cosines(self, words: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine with every example of these blocks; 0 elsewhere."""
+        cosines = np.zeros(self.lists.shape[1:])
+        row = self.common[words]
+        cosines[blocks] = np.tensordot(weights[row >= 0], self.lists[row[row >= 0][:, None], blocks], 1)
+        words, weights = words[row < 0, None], weights[row < 0]
+        begin = self.bounds[words, blocks].ravel()
+        lengths = self.bounds[words, blocks + 1].ravel() - begin
+        part = np.repeat(begin - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        rare = np.bincount(self.examples[part], np.repeat(np.repeat(weights, len(blocks)), lengths) * self.weights[part], cosines.size)
+        return (cosines.ravel() + rare)[: len(self.ids)]
 
     def nearest(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine with a normalised vector; ties to the earlier."""
         reach = weights @ self.most[words]
-        found, scores, floor = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-reach, kind="stable"):
-            # Sums in another order may differ in the last digits.
-            if reach[block] <= 0 or (len(found) >= k and reach[block] < floor - 1e-9):
-                break
-            sums = np.zeros(BLOCK)
-            for word, weight in zip(words, weights, strict=True):
-                part = slice(self.bounds[word, block], self.bounds[word, block + 1])
-                sums[self.examples[part] - block * BLOCK] += weight * self.weights[part]
-            hit = np.flatnonzero(sums)
-            found, scores = np.concatenate([found, hit + block * BLOCK]), np.concatenate([scores, sums[hit]])
-            if len(found) > k:
-                best = np.lexsort((found, -np.round(scores, 9)))[:k]
-                found, scores = found[best], scores[best]
-            if len(found) >= k:
-                floor = scores.min()
-        order = np.lexsort((found, -np.round(scores, 9)))
-        return found[order], scores[order]
+        order = np.argsort(-reach, kind="stable")
+        # The most promising blocks set the bar for all others.
+        first = -(-2 * k // BLOCK)
+        cosines = self._cosines(words, weights, order[:first])
+        # Sums in another order may differ in the last digits.
+        rest = order[first:][reach[order[first:]] >= _kth(cosines, k) - 1e-6]
+        if len(rest):
+            cosines += self._cosines(words, weights, rest)
+        found = np.flatnonzero((cosines > 0) & (cosines >= _kth(cosines, k) - 1e-6))
+        found = found[np.lexsort((found, -np.round(cosines[found], 9)))[:k]]
+        return found, cosines[found]
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        # The cube leaves little say to examples that share only a minor word.
-        votes = cosines**3
-        return float((votes @ self.toxic[found] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT))
+        return float((cosines @ self.toxic[found] + PRIOR_WEIGHT * self.prior) / (cosines.sum() + PRIOR_WEIGHT))
+
+
+def _kth(values: np.ndarray, k: int) -> float:
+    """The k-th largest value; 0 where there are fewer."""
+    return float(np.partition(values, -k)[-k]) if len(values) >= k else 0.0
 
 
 def _normalised(rows: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
     return weights / np.sqrt(np.bincount(rows, weights**2, n))[rows]
 
 
+def _surprise(df: np.ndarray, df_toxic: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratio of each word against being as common in toxic as in harmless examples."""
+    share = np.clip(share, 1e-9, 1 - 1e-9)
+    parts = [(df_toxic, df * share), (df - df_toxic, df * (1 - share))]
+    return np.maximum(0, 2 * sum(seen * np.log(np.maximum(seen, 1e-9) / expected) for seen, expected in parts))
+
+
+def _by_likeness(rows: np.ndarray, at: np.ndarray, importance: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """An order of the examples: by label, then by the word that is most important in each."""
+    order = np.lexsort((at, -importance, rows))
+    first = order[np.flatnonzero(np.diff(rows[order], prepend=-1))]
+    main = np.full(len(toxic), -1)
+    main[rows[first]] = at[first]
+    return np.lexsort((main, toxic))
+
+
 def build(ids: np.ndarray, toxic: np.ndarray, rows: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Index:
     """Index examples given as (row, word hash, count), one entry per distinct word of a row."""
-    n, n_toxic = len(toxic), int(toxic.sum())
+    n = len(toxic)
     vocabulary, at = np.unique(words, return_inverse=True)
     df = np.bincount(at, minlength=len(vocabulary))
-    df_toxic = np.bincount(at, toxic[rows], len(vocabulary))
-    df_clean = df - df_toxic
-    ratio = ((df_toxic + 0.5) / (n_toxic + 1)) / ((df_clean + 0.5) / (n - n_toxic + 1))
-    # Log-likelihood ratio against "as common in both". The bound rises with
-    # the vocabulary, so that less than one word passes it by chance.
-    share = np.clip(n_toxic / max(1, n), 1e-9, 1 - 1e-9)
-    surprise = 2 * (df_toxic * np.log(np.maximum(df_toxic, 1e-9) / (df * share)) + df_clean * np.log(np.maximum(df_clean, 1e-9) / (df * (1 - share))))
-    kept = (ratio >= TELLING_RATIO) & (surprise > 2 * np.log(len(vocabulary) + 1))
-    new = np.cumsum(kept) - 1
-    use = kept[at]
-    rows, at, counts = rows[use], new[at[use]], counts[use]
-    rarity = np.log1p(n / df[kept])
-
-    held, rows = np.unique(rows, return_inverse=True)
-    weights = _normalised(rows, (1 + np.log(counts)) * rarity[at], len(held)) if len(rows) else np.zeros(0)
+    surprise = _surprise(df, np.bincount(at, toxic[rows], len(vocabulary)), toxic.sum() / max(1, n))
+    factors = np.log1p(n / df) * (1 + np.sqrt(surprise))
+    weights = _normalised(rows, (1 + np.log(counts)) * factors[at], n)
+
+    alike = _by_likeness(rows, at, counts * df[at], toxic)
+    ids, toxic, rows = ids[alike], toxic[alike], np.argsort(alike)[rows]
     order = np.lexsort((rows, at))
-    rows, at, weights = rows[order], at[order], weights[order]
-    blocks = max(1, -(-len(held) // BLOCK))
+    rows, at, weights = rows[order], at[order], weights[order].astype(np.float32)
+    blocks = max(1, -(-n // BLOCK))
     cell = at * blocks + rows // BLOCK
-    flat = np.searchsorted(cell, np.arange(kept.sum() * blocks + 1))
-    bounds = np.column_stack([flat[:-1].reshape(-1, blocks), flat[blocks::blocks]]) if kept.any() else np.zeros((0, blocks + 1), np.int64)
-    most = np.zeros(int(kept.sum()) * blocks)
+    flat = np.searchsorted(cell, np.arange(len(vocabulary) * blocks + 1))
+    bounds = np.column_stack([flat[:-1].reshape(-1, blocks), flat[blocks::blocks]])
+    most = np.zeros(len(vocabulary) * blocks, np.float32)
     np.maximum.at(most, cell, weights)
-    without = np.ones(n, dtype=bool)
-    without[held] = False
+    often = df > COMMON * n
+    common = np.where(often, np.cumsum(often) - 1, -1)
+    lists = np.zeros((int(often.sum()), blocks * BLOCK), np.float32)
+    lists[common[at[often[at]]], rows[often[at]]] = weights[often[at]]
     return Index(
-        vocabulary[kept], rarity, ids[held], toxic[held].astype(np.float64), weights, rows, bounds, most.reshape(-1, blocks),
-        float((toxic[without].sum() + 0.5) / (without.sum() + 1)) if n else 0.0, float((toxic.sum() + 0.5) / (n + 1)),
+        vocabulary, factors, float(np.log1p(n)), ids, toxic.astype(np.float64), weights, rows.astype(np.int32),
+        bounds.astype(np.int32), most.reshape(-1, blocks), common, lists.reshape(-1, blocks, BLOCK), float((toxic.sum() + 0.5) / (n + 1)),
     )
 
 
-def _counted(keep: np.ndarray | None, texts: pa.Array, splitter: Splitter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, word, count) of a column of texts; with ``keep``, words are places in it."""
+def _counted(texts: pa.Array, splitter: Splitter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, word hash, count) of a column of texts."""
     words = splitter.split(texts)
     of, hashes = words.text_of, words.hashes
-    if keep is not None:
-        at = np.searchsorted(keep, hashes)
-        at[at == len(keep)] = 0
-        hit = keep[at] == hashes if len(keep) else np.zeros(len(hashes), bool)
-        of, hashes = of[hit], at[hit]
     if not len(of):
         return of, hashes, of
     order = np.lexsort((hashes, of))
@@ -132,7 +157,7 @@ def train(sample: DataFrame) -> Index:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(NOT_ALPHANUMERIC)
         for part in slices(batches):
-            of, hashes, counts = _counted(None, part.column("text"), splitter)
+            of, hashes, counts = _counted(part.column("text"), splitter)
             bounds = pa.array(np.searchsorted(of, np.arange(part.num_rows + 1)), pa.int32())
             lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (hashes.view(np.int64), np.minimum(counts, 1 << 30).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column("label"), *lists], names=["doc_id", "label", "words", "counts"])
@@ -150,26 +175,27 @@ def score(docs: DataFrame, index: Index, neighbours: int = NEIGHBOURS) -> DataFr
     """(doc_id, score, evidence) for every document.
 
     ``score`` is the chance, 0 to 1, that the text is toxic; ``evidence`` lists
-    the ids of the nearest labelled examples, nearest first. A text without
-    any telling word, also a null or empty one, has no neighbours and gets the
-    rate of toxic examples among such texts.
+    the ids of the nearest labelled examples, nearest first. A text that shares
+    no word with any example, also a null or empty one, has no neighbours and
+    gets the share of toxic examples. Repeated rows are returned each.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(NOT_ALPHANUMERIC)
         for part in slices(batches):
-            answers: dict[bytes, tuple[float, np.ndarray]] = {}  # texts with the same telling words share one
-            of, at, counts = _counted(index.words, part.column("text"), splitter)
-            scores = np.full(part.num_rows, index.base_rate)
+            answers: dict[bytes, tuple[float, np.ndarray]] = {}  # texts with the same words share one
+            of, hashes, counts = _counted(part.column("text"), splitter)
+            at, weights = index.weigh(of, hashes, counts, part.num_rows)
+            of, at, weights = of[at >= 0], at[at >= 0], weights[at >= 0]
+            scores = np.full(part.num_rows, index.prior)
             evidence: list[np.ndarray] = [index.ids[:0]] * part.num_rows
-            if len(of):
-                weights = _normalised(of, (1 + np.log(counts)) * index.rarity[at], part.num_rows)
-                starts = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
-                for i, j in zip(starts, np.append(starts[1:], len(of)), strict=True):
-                    vector = at[i:j].tobytes() + counts[i:j].tobytes()
-                    if vector not in answers:
-                        found, cosines = index.nearest(at[i:j], weights[i:j], neighbours)
-                        answers[vector] = index.vote(found, cosines), index.ids[found]
-                    scores[of[i]], evidence[of[i]] = answers[vector]
+            bounds = np.searchsorted(of, np.arange(part.num_rows + 1))
+            for row in np.flatnonzero(np.diff(bounds)):
+                own = slice(bounds[row], bounds[row + 1])
+                vector = at[own].tobytes() + weights[own].tobytes()
+                if vector not in answers:
+                    found, cosines = index.nearest(at[own], weights[own], neighbours)
+                    answers[vector] = index.vote(found, cosines), index.ids[found]
+                scores[row], evidence[row] = answers[vector]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"])
 
     columns = docs.select("doc_id", "text")

@@ -221,6 +221,26 @@ def test_packing_round_trip(docs, rows, nothing):
     assert packing.pack(packing.tokenised(nothing, TOKENIZER)).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text(spark):
+    odd = ["Straße, STRASSE!! ÉCOLE. İstanbul. ΣΊΣΥΦΟΣ, it's 'Quoted' DON'T. e\u0301, E\u0301. ª. 12. x~, ~ ~~", "A<|endoftext|>, <|ENDOFTEXT|>. <|endoftext|>", "(a) [B]: c++; $$$ D### e.g. ...", "ǅ, \u0130. «Oui», -x- _y_ z_"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    got = packing.tokenised(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), TOKENIZER).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got} == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(odd)}
+
+
+def test_packing_merges_leftovers_of_full_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_PIECES", 50)
+    pieces = spark.range(0, 1200, 1, 12).select("id", F.when(F.col("id") % 3 == 0, 30).otherwise(60).cast("long").alias("length"))
+    placed = packing.pack(pieces, 100).collect()
+    assert sorted(r.id for r in placed) == list(range(1200))
+    filled: dict[int, int] = {}
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    # No two pieces of 60 fit together, so 800 sequences are the fewest.
+    assert max(filled.values()) <= 100 and len(filled) <= 800 + 12
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     sizes = {r[0]: len([w for w in re.split(r"[\x20\x09-\x0D]+", r[1] or "") if w]) for r in rows}
     got = mixing.mix(docs, (5, 2, 1)).collect()
@@ -286,6 +306,18 @@ def test_toxicity_on_held_out_labels(real, docs, nothing):
     assert toxicity.score(nothing, index).count() == 0
 
 
+def test_one_word_does_not_decide_a_long_text(spark):
+    """Made-up examples: a third of them hold the word that marks toxic text."""
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(400)]
+    examples = [(i, int(i % 3 == 0), " ".join(draw.choices(words, k=30) + ["zzz"] * (i % 3 == 0))) for i in range(600)]
+    index = toxicity.train(spark.createDataFrame(examples, "doc_id long, label int, text string"))
+    asked = ["zzz", " ".join(draw.choices(words, k=25)) + " zzz", " ".join(draw.choices(words, k=25)), " ".join(draw.choices(words, k=8000)) + " zzz", "", "unseen"]
+    scored = toxicity.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), index).orderBy("doc_id").collect()
+    assert [r.predicted for r in scored] == [1, 1, 0, 0, 0, 0]
+    assert scored[4].evidence == [] and scored[4].score == scored[5].score == pytest.approx(1 / 3, abs=0.01)
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(4)
     n, words = 900, mix(np.arange(40, dtype=np.uint64))
