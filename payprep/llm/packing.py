@@ -11,6 +11,7 @@ could save less than one sequence a task.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -33,7 +34,10 @@ _CACHED = 600_000  # encoded words that a task remembers
 _ENCODED = 5_000  # words encoded at once
 _TOGETHER = 100  # words in one call's text
 _MARK = "~"  # stands between them
-_CLOSING = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"  # may follow a word; no part of a special token's end
+# Punctuation behind a word. What ends a special token is not among it.
+_CLOSING = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])([!-/:;=?@\[-`{}~]+)(?= |\Z)")
+# Letters and accents that take another form when small letters are made too early.
+_CASE_MATTERS = re.compile("[\u0130\u03a3\u0300-\u036f]")
 
 
 def _encoded(encoder: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
@@ -52,16 +56,12 @@ def _encoded(encoder: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]
             start = end + 4
 
 
-def _parted(word: str) -> tuple[str, str]:
-    """A word without its capital and its closing punctuation, and that punctuation."""
-    if "<" in word:  # it may hold a special token, which is found as it is written
-        return word, ""
-    stem = word.rstrip(_CLOSING)
-    # Below this letter, the first whose small form is two characters, case and kind are plain.
-    if not stem or not (stem[-1].isalpha() and stem[-1] < "\u0130"):
-        stem = word
-    small = stem.lower() if stem.isascii() else stem[0].lower() + stem[1:] if stem[0] < "\u0130" else stem
-    return small, word[len(stem) :]
+def _words(text: str) -> list[str]:
+    """Parts of a text with the same ids as the whole: small words, and the punctuation behind them."""
+    # Special tokens are found as they are written.
+    if "<|" not in text and (text.isascii() or not _CASE_MATTERS.search(text)):
+        text = text.lower()
+    return _CLOSING.sub(r" \1", text.replace("\n", " ")).split(" ")
 
 
 def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = 0) -> DataFrame:
@@ -84,14 +84,12 @@ def tokenised(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
         known: dict[str, bytes] = {"": b""}
         last = np.array([end], dtype="<u4").tobytes()
         for part in slices(batches, most=1 << 20):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
+            texts = [_words(t or "") for t in part.column("text").to_pylist()]
             new = list(set().union(*texts) - known.keys())
             if len(known) + len(new) > _CACHED:
                 known = {"": b""}
                 new = list(set().union(*texts) - known.keys())
-            parts = list(map(_parted, new))
-            known.update(_encoded(encoder, list(set().union(*parts) - known.keys())))
-            known.update((word, known[stem] + known[closing]) for word, (stem, closing) in zip(new, parts, strict=True))
+            known.update(_encoded(encoder, new))
             rows = []
             for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + last
