@@ -137,3 +137,18 @@ def test_row_ids_many_copies(spark, monkeypatch):
     df = spark.createDataFrame([("hot",)] * 11 + [("cold",)], "s string")
     out = rowid.assign_row_ids(df).collect()
     assert len(out) == 12 and len({r.row_id for r in out}) == 12
+
+
+def test_row_ids_move_rows_once_and_count_only_those_repeated_often(spark, monkeypatch):
+    from payprep.operators import rowid
+
+    # Made-up rows: one repeated 500 times among 300 others.
+    df = spark.createDataFrame([("hot", 1)] * 500 + [(f"row {i}", i) for i in range(300)], "s string, i int")
+    plain = rowid.assign_row_ids(df)
+    plan = plain._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
+    monkeypatch.setattr(rowid, "MANY_COPIES", 100)
+    monkeypatch.setattr(rowid, "EXPANSION_CHUNK", 7)
+    counted = rowid.assign_row_ids(df)
+    assert "HashAggregate" in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(counted.collect()) == sorted(plain.collect())
