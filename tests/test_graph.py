@@ -117,3 +117,14 @@ def test_graph_features_join_counts(spark, sf001):
     same = cleaned.where((cleaned.customer == one.customer))
     assert one.customer_n == same.count()
     assert one.customer_degree == same.select("merchant").distinct().count()
+
+
+def test_pagerank_moves_sums_of_the_smaller_side_only(spark, monkeypatch):
+    # Made-up graph: 400 customers, 3 merchants; each customer pays two of them.
+    edges = _edge_frame(spark, [(f"C{i}", f"M{(i + j) % 3}") for i in range(400) for j in range(2)])
+    sizes = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda state, k: k % graph.CHECKPOINT_EVERY == 0 and sizes.append(state.count()) or cut(state, k))
+    got = {r.node: r.score for r in graph.pagerank(edges).collect()}
+    assert set(sizes[:-1]) == {3} and len(got) == 403
+    assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
