@@ -184,21 +184,15 @@ def oversample(
         .withColumn("_rank", F.col("_offset") + F.col("_r"))
         .drop("_h", "_b", "_r", "_offset")
     )
-    label_type = df.schema[label].dataType
-    default_parallelism = spark.sparkContext.defaultParallelism
-    draws = None
+    copies = None
     for c, n_c in smaller.items():
         deficit = n_max - n_c
-        parts = max(default_parallelism, math.ceil(deficit / 2_000_000))
-        d = spark.range(1, deficit + 1, numPartitions=parts).select(
-            F.lit(c).cast(label_type).alias(label),
-            F.col("id").alias(copy_col),
-            (F.lit(1) + F.pmod(seeded_hash(seed, "over", F.lit(str(c)), F.col("id")), F.lit(n_c))).alias(
-                "_rank"
-            ),
-        )
-        draws = d if draws is None else draws.unionByName(d)
-    copies = draws.join(ranked, [label, "_rank"]).drop("_rank")
+        parts = max(spark.sparkContext.defaultParallelism, math.ceil(deficit / 2_000_000))
+        draws = spark.range(1, deficit + 1, numPartitions=parts).withColumnRenamed("id", copy_col)
+        # The rank follows from the draw's number, so only numbers are shuffled.
+        rank = F.lit(1) + F.pmod(seeded_hash(seed, "over", F.lit(str(c)), F.col(copy_col)), F.lit(n_c))
+        drawn = draws.join(ranked.where(F.col(label) == F.lit(c)), rank == F.col("_rank"))
+        copies = drawn if copies is None else copies.unionByName(drawn)
     return originals.select(*_with_copy(cols, key_cols, copy_col)).unionByName(
         copies.select(*_with_copy(cols, key_cols, copy_col))
     )

@@ -200,7 +200,8 @@ def split_then_fit(
     if cleaned is None:
         cleaned, _ = clean_and_stage(payments, out_dir, roles)
     counts = smp.class_counts(cleaned, roles.label)
-    split = smp.stratified_split(cleaned, roles.label, [roles.key], test_size, seed, counts=counts)
+    rows, _ = feat.feature_matrix(cleaned, roles)
+    split = smp.stratified_split(rows, roles.label, [roles.key], test_size, seed, counts=counts)
     split = stage_once(split, f"{out_dir}/first_split", partition_by=["split"])
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

@@ -152,3 +152,9 @@ def test_row_ids_move_rows_once_and_count_only_those_repeated_often(spark, monke
     counted = rowid.assign_row_ids(df)
     assert "HashAggregate" in counted._jdf.queryExecution().executedPlan().toString()
     assert sorted(counted.collect()) == sorted(plain.collect())
+
+
+def test_draws_are_shuffled_as_numbers_only(spark):
+    rows = spark.range(3000).selectExpr("id AS row_id", "int(id < 100) AS fraud")
+    for line in smp.oversample(rows)._jdf.queryExecution().executedPlan().toString().splitlines():
+        assert "Project" not in line or "_rank" not in line or "row_id" in line
