@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from conftest import duck, duck_rows, rows_of
+from pyspark.sql import functions as F
 
 from payprep import jobs
 from payprep.operators import graph
@@ -128,3 +129,21 @@ def test_pagerank_moves_sums_of_the_smaller_side_only(spark, monkeypatch):
     got = {r.node: r.score for r in graph.pagerank(edges).collect()}
     assert set(sizes[:-1]) == {3} and len(got) == 403
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_many_nodes_are_joined_without_gathering_the_rows_of_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_NODE_ROWS", 0)
+    monkeypatch.setattr(graph, "JOINED_ROWS_PER_TASK", 40, raising=False)
+    pairs = [("C0", f"M{i % 3}") for i in range(200)] + [(f"C{i}", "M0") for i in range(1, 200)] + [(None, "M1"), ("C1", None)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, customer string, merchant string").repartition(4, "id")
+    joined = graph.attach_node_features(rows).withColumn("task", F.spark_partition_id()).collect()
+
+    def around(node, side):
+        own = [p for p in pairs if p[side] == node]
+        return (len({p[1 - side] for p in own}), len(own)) if node else (None, None)
+
+    assert sorted(r.id for r in joined) == list(range(len(pairs)))
+    for r in joined:
+        assert (r.customer_degree, r.customer_n) == around(r.customer, 0)
+        assert (r.merchant_degree, r.merchant_n) == around(r.merchant, 1)
+    assert len({r.task for r in joined if r.customer == "C0"}) == 4
