@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payprep.llm import filter_audit, importance, labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, token_counts, toxicity, url_filter, vector_search, warc
-from payprep.llm.stages import table
+from payprep.llm.stages import staged, table
 from payprep.session import new_run_dir
 
 # At most so many labelled documents teach a classifier.
@@ -95,8 +95,13 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
+    """The pieces of all documents in their sequences.
+
+    Packing only needs lengths. They are written first, since a task that
+    encodes and packs at once keeps two Python processes in memory.
+    """
     pieces = packing.tokenised(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

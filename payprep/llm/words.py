@@ -21,7 +21,7 @@ NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 _STRETCH = 1 << 17  # bytes hashed with one running sum
 _BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def byte_values(separators: bytes, lower: bool = True) -> np.ndarray:

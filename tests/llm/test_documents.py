@@ -9,12 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from payprep.llm import labelled, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, queries, toxicity
+from payprep.llm.stages import staged
 from payprep.llm.words import mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
@@ -228,6 +230,23 @@ def test_words_are_encoded_as_in_their_text(spark):
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got} == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(odd)}
 
 
+def test_no_task_encodes_and_packs_at_once(docs, monkeypatch):
+    monkeypatch.setattr(packing, "pack", lambda pieces: pieces)
+    pieces = queries.packed(docs)
+    assert "ids" not in pieces.columns
+    assert "MapInArrow" not in pieces._jdf.queryExecution().toString()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    docs = spark.range(0, 40, numPartitions=1).select(F.repeat(F.lit("made up "), 1 << 16).alias("text"))
+    got = [r.n for r in staged(docs.mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(got) == 40 and max(got) <= 9
+
+
 def test_packing_merges_leftovers_of_full_tasks(spark, monkeypatch):
     monkeypatch.setattr(packing, "TASK_PIECES", 50)
     pieces = spark.range(0, 1200, 1, 12).select("id", F.when(F.col("id") % 3 == 0, 30).otherwise(60).cast("long").alias("length"))
