@@ -42,6 +42,10 @@ FILL_REPORT_SCHEMA = StructType(
 )
 
 
+# Yes or no facts about a row that are kept in one 64-bit number.
+FACTS_PER_NUMBER = 60
+
+
 @dataclass
 class CleanReport:
     """What cleaning saw and did, as small DataFrames."""
@@ -115,6 +119,26 @@ def _gather(df: DataFrame, cols: list[str]) -> dict[str, int]:
     return {c: int(row["m__" + c]) for c in cols}
 
 
+def _count_facts(df: DataFrame, facts: dict[str, F.Column], among: str) -> dict[str, int]:
+    """Rows (``n_rows``), rows for which each fact is true, and those for which ``among`` is true as well.
+
+    Facts become the bits of a few numbers, by which rows are counted first.
+    The many sums are then taken over the combinations that occur, not over rows.
+    """
+    place = {name: divmod(i, FACTS_PER_NUMBER) for i, name in enumerate(facts)}
+    numbers = []
+    for k in range(1 + max(k for k, _ in place.values())):
+        bits = [F.when(facts[name], 1 << i).otherwise(0).cast("long") for name, (at, i) in place.items() if at == k]
+        numbers.append(sum(bits[1:], bits[0]).alias(f"_{k}"))
+    counts = df.select(*numbers).groupBy(*[f"_{k}" for k in range(len(numbers))]).count()
+    true = {name: F.getbit(f"_{k}", F.lit(i)) == 1 for name, (k, i) in place.items()}
+    sums = [F.sum("count").alias("n_rows")]
+    for name, holds in true.items():
+        sums.append(F.sum(F.when(holds, F.col("count"))).alias(name))
+        sums.append(F.sum(F.when(holds & true[among], F.col("count"))).alias(f"{among} {name}"))
+    return {name: int(n or 0) for name, n in counts.agg(*sums).first().asDict().items()}
+
+
 def _apply_fills(df: DataFrame, fills: dict[str, object], widen: set[str]) -> DataFrame:
     out = []
     for c in df.columns:
@@ -164,9 +188,9 @@ def impute_median(
 def clean(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> tuple[DataFrame, CleanReport]:
     """The batch cleaning job; returns the cleaned table and its report.
 
-    One aggregate pass counts rows and missing values (over all rows and over
-    labelled rows) and decides the constant candidates by min = max. Fill
-    values are then computed for the columns that need one. Key columns (``roles.key``, ``roles.copy`` and
+    One pass counts rows and missing values (over all rows and over labelled
+    rows) and decides the constant candidates. Fill values are then computed
+    for the columns that need one. Key columns (``roles.key``, ``roles.copy`` and
     ``roles.extra_keys``) pass through untouched and are never filled.
     """
     spark = df.sparkSession
@@ -176,25 +200,20 @@ def clean(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> tuple[DataFrame, Clean
     labelled = F.col(roles.label).isNotNull()
     cols = [c for c in df.columns if c not in keys]
     candidates = [c for c in roles.constant_candidates if c in df.columns]
-    exprs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(labelled).alias("n_labelled")]
-    for c in cols:
-        exprs.append(F.count_if(F.col(c).isNull()).alias("m__" + c))
-        exprs.append(F.count_if(F.col(c).isNull() & labelled).alias("ml__" + c))
+    facts = {"labelled": labelled} | {"m__" + c: F.col(c).isNull() for c in cols}
     for c in candidates:
-        exprs.append(F.min(c).alias("lo__" + c))
-        exprs.append(F.max(c).alias("hi__" + c))
-    stats = df.agg(*exprs).first()
-    n_rows = int(stats["n_rows"])
-    n_labelled = int(stats["n_labelled"]) if roles.label in df.columns else n_rows
-    input_nulls = {c: int(stats["m__" + c]) for c in cols}
-
-    # At most one distinct non-null value: all null, or min equal to max.
-    dropped = [c for c in candidates if stats["lo__" + c] is None or stats["lo__" + c] == stats["hi__" + c]]
+        # At most one distinct non-null value: none differs from the first one found.
+        one = df.select(c).where(F.col(c).isNotNull()).first()
+        facts["other__" + c] = F.lit(False) if one is None else F.col(c) != F.lit(one[0])
+    stats = _count_facts(df, facts, "labelled")
+    n_rows, n_labelled = stats["n_rows"], stats["labelled"]
+    input_nulls = {c: stats["m__" + c] for c in cols}
+    dropped = [c for c in candidates if not stats["other__" + c]]
     out = df.drop(*dropped)
     if roles.label in out.columns:
         out = drop_null_labels(out, roles.label)
     remaining = [c for c in cols if c not in dropped and c != roles.label]
-    missing = {c: int(stats["ml__" + c]) for c in remaining}
+    missing = {c: stats["labelled m__" + c] for c in remaining}
 
     strings = [c for c in _string_columns(out, keys) if c in remaining and missing[c] > 0]
     numbers = [c for c in _numeric_columns(out, keys) if c in remaining and missing[c] > 0]

@@ -51,7 +51,11 @@ class PreprocessResult:
 
 
 def clean_and_stage(
-    payments: DataFrame, out_dir: str, roles: Roles = DEFAULT_ROLES, with_row_ids: bool = True
+    payments: DataFrame,
+    out_dir: str,
+    roles: Roles = DEFAULT_ROLES,
+    with_row_ids: bool = True,
+    identifiers: tuple[str, ...] | None = None,
 ) -> tuple[DataFrame, CleanReport]:
     """Clean, give every cleaned row its id and stage the result; report alongside.
 
@@ -59,9 +63,14 @@ def clean_and_stage(
     a cleaned row identifies its source payment; identical payments get
     distinct ids. Cleaning's statistics passes read the landed table directly,
     and the id assignment shuffles once, while the staged copy is written.
+
+    Features and label are always staged. Of the other columns, a job can name
+    the ``identifiers`` it reads; the rest is then neither moved nor written.
     """
     cleaned, report = clean(payments, roles)
-    keyed = assign_row_ids(cleaned, roles.key) if with_row_ids else cleaned
+    skipped = set() if identifiers is None else set(roles.identifiers) - set(identifiers)
+    cols = [c for c in cleaned.columns if c not in skipped]
+    keyed = assign_row_ids(cleaned, roles.key, cols) if with_row_ids else cleaned.select(cols)
     cleaned = stage_once(keyed, f"{out_dir}/cleaned")
     stage_clean_report(report, out_dir)
     return cleaned, report

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import duck, duck_rows, rows_of
+from pyspark.sql import functions as F
 
 from payprep import jobs
 from payprep.config import TRANSACTION_DDL
@@ -165,3 +166,13 @@ def test_class_distribution_uses_only_labelled(spark, hand):
     counts = {r.fraud: r.n for r in reports.class_distribution(hand).collect()}
     assert counts == {0: 5, 1: 2}
     assert prof.null_profile(hand).count() == 3
+
+
+def test_facts_are_counted_by_combination(spark):
+    rows = spark.range(100).withColumn("even", F.col("id") % 2 == 0)
+    facts = {"even": F.col("even")} | {f"under {i}": F.col("id") < i for i in range(70)} | {"unknown": F.lit(None).cast("boolean")}
+    counts = cln._count_facts(rows, facts, "even")
+    assert counts["n_rows"] == 100 and counts["even"] == 50 and counts["unknown"] == 0
+    for i in range(70):
+        assert counts[f"under {i}"] == i and counts[f"even under {i}"] == (i + 1) // 2
+    assert not any(cln._count_facts(rows.limit(0), facts, "even").values())

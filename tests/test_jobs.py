@@ -150,3 +150,16 @@ def test_graph_model_ranks_fraud_first(spark, sf0001):
     scored = jobs.graph_enhanced_classifier(spark, sf0001)
     mean = {r.fraud: r.score for r in scored.groupBy("fraud").agg(F.avg("score").alias("score")).collect()}
     assert mean[1] > mean[0] + 0.3
+
+
+@pytest.mark.parametrize(
+    ("job", "identifiers"),
+    [
+        ("stream_scoring", set()),
+    ],
+)
+def test_only_identifiers_that_a_job_reads_are_staged(spark, sf0001, tmp_path, monkeypatch, job, identifiers):
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *_: str(tmp_path))
+    getattr(jobs, job)(spark, sf0001)
+    cleaned = spark.read.parquet(f"{tmp_path}/cleaned/*")
+    assert set(cleaned.columns) == {"age", "gender", "category", "amount", "fraud"} | identifiers
