@@ -6,7 +6,8 @@ each row falls in one of 2**24 buckets by the top bits of its hash; within its
 bucket the rows are ordered by hash and value and numbered. Identical rows
 stand next to each other and get consecutive numbers.
 
-That takes one shuffle and one sort of the rows. A row repeated very often
+That takes one shuffle and one sort of the rows, in tasks of bounded size, and
+only of the columns that are asked for. A row repeated very often
 would send all its copies to one task, so rows are first counted by a short
 prefix of their hash. Where a prefix holds far more rows than others, identical
 rows are counted instead (one group row each) and expanded again after they
@@ -34,17 +35,18 @@ MANY_COPIES = 100_000
 # Copies of one distinct row expanded by one generator row.
 EXPANSION_CHUNK = 100_000
 # Rows that one task sorts.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 500_000
 
 
 def assign_row_ids(df: DataFrame, id_col: str = "row_id", cols: list[str] | None = None) -> DataFrame:
-    """Return ``df`` with ``id_col`` (bigint) first and the columns unchanged.
+    """Return ``id_col`` (bigint) and ``cols``, by default all columns, unchanged.
 
     Identical rows get distinct ids. Output rows are the input rows exactly,
-    as many times as they occur.
+    as many times as they occur. Ids follow from whole rows, so a row has the
+    same one whichever ``cols`` are returned.
     """
     cols = list(df.columns) if cols is None else cols
-    hashed = df.select(*cols, F.xxhash64(*cols).alias("_h"))
+    hashed = df.select(*cols, F.xxhash64(*df.columns).alias("_h"))
     cell = F.shiftrightunsigned("_h", 64 - CELL_BITS)
     sizes = hashed.groupBy(cell.alias("cell")).count()
     n_rows = sizes.agg(F.sum("count")).first()[0] or 0
@@ -74,8 +76,9 @@ def _number_rows(hashed: DataFrame, id_col: str, cols: list[str], n_rows: int) -
     """Number the rows of each bucket one by one."""
     tasks = math.ceil(n_rows / ROWS_PER_TASK)
     rows = _with_bucket(hashed)
-    if tasks > int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        rows = rows.repartition(tasks, "_bucket")
+    if tasks > 1:
+        # A number of tasks of its own: Spark joins small partitions by their compressed size.
+        rows = rows.repartition(max(tasks, hashed.sparkSession.sparkContext.defaultParallelism), "_bucket")
     # Ordering by the full hash first compares longs almost always; the row
     # values only break the rare tie between different rows of equal hash.
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", *cols))

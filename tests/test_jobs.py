@@ -156,6 +156,7 @@ def test_graph_model_ranks_fraud_first(spark, sf0001):
     ("job", "identifiers"),
     [
         ("stream_scoring", set()),
+        ("fraud_classifier", {"row_id"}),
     ],
 )
 def test_only_identifiers_that_a_job_reads_are_staged(spark, sf0001, tmp_path, monkeypatch, job, identifiers):

@@ -158,3 +158,16 @@ def test_draws_are_shuffled_as_numbers_only(spark):
     rows = spark.range(3000).selectExpr("id AS row_id", "int(id < 100) AS fraud")
     for line in smp.oversample(rows)._jdf.queryExecution().executedPlan().toString().splitlines():
         assert "Project" not in line or "_rank" not in line or "row_id" in line
+
+
+def test_row_ids_follow_from_whole_rows(spark):
+    df = spark.range(300).selectExpr("id % 7 AS a", "id % 50 AS b", "id % 2 AS c")
+    whole = assign_row_ids(df).select("row_id", "a", "c")
+    assert sorted(assign_row_ids(df, cols=["a", "c"]).collect()) == sorted(whole.collect())
+
+
+def test_row_ids_are_given_in_tasks_of_bounded_size(spark, monkeypatch):
+    from payprep.operators import rowid
+
+    monkeypatch.setattr(rowid, "ROWS_PER_TASK", 100)
+    assert assign_row_ids(spark.range(3000)).rdd.getNumPartitions() == 30
