@@ -207,7 +207,7 @@ def split_then_fit(
     A test category never seen in training fails the job.
     """
     if cleaned is None:
-        cleaned, _ = clean_and_stage(payments, out_dir, roles)
+        cleaned, _ = clean_and_stage(payments, out_dir, roles, identifiers=())
     counts = smp.class_counts(cleaned, roles.label)
     rows, _ = feat.feature_matrix(cleaned, roles)
     split = smp.stratified_split(rows, roles.label, [roles.key], test_size, seed, counts=counts)
