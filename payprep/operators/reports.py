@@ -9,12 +9,19 @@ row per task, not its rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payprep.functions import nan_to_null, percent
 from payprep.operators.stats import exact_medians
 
+# What a row of a split is when source rows are compared.
+TRAIN, TEST, TEST_FRAUD = 0, 1, 2
+# Rows of a split that one task compares.
+ROWS_PER_TASK = 1_000_000
+
 
 def _amount(col: str = "amount") -> F.Column:
     return nan_to_null(F.col(col))
@@ -147,11 +154,20 @@ def class_counts_by_split(split: DataFrame, label: str = "fraud", split_col: str
 def train_test_overlap(
     split: DataFrame, label: str = "fraud", key: str = "row_id", split_col: str = "split"
 ) -> DataFrame:
-    """Test rows whose source row also occurs in training (leakage)."""
-    per_source = split.groupBy(key).agg(
-        F.count_if(F.col(split_col) == "train").alias("n_train"),
-        F.count_if(F.col(split_col) == "test").alias("n_test"),
-        F.count_if((F.col(split_col) == "test") & (F.col(label) == 1)).alias("n_test_fraud"),
+    """Test rows whose source row also occurs in training (leakage).
+
+    Most source rows occur once, so counting them before they meet would save
+    nothing and hold many keys at once. They are dealt by key, a bounded number
+    to a task, with a single number that tells what the row is.
+    """
+    in_test = F.col(split_col) == "test"
+    kind = F.when(F.col(split_col) == "train", TRAIN).when(in_test & (F.col(label) == 1), TEST_FRAUD).when(in_test, TEST)
+    tasks = max(math.ceil(split.count() / ROWS_PER_TASK), split.sparkSession.sparkContext.defaultParallelism)
+    dealt = split.select(key, kind.cast("byte").alias("kind")).repartition(tasks, key)
+    per_source = dealt.groupBy(key).agg(
+        F.count_if(F.col("kind") == TRAIN).alias("n_train"),
+        F.count_if(F.col("kind").isin(TEST, TEST_FRAUD)).alias("n_test"),
+        F.count_if(F.col("kind") == TEST_FRAUD).alias("n_test_fraud"),
     )
     return per_source.agg(
         F.sum("n_test").cast("long").alias("n_test"),

@@ -137,3 +137,14 @@ def test_fraud_cube_keeps_missing_values_and_totals_apart(spark, sf0001):
         levels[level] += n + n_fraud * 10**9
     assert len(levels) == 16 and len(set(levels.values())) == 1
     assert cube.where("grouped_by = 'age' and age is null").count() == cube.where("grouped_by = ''").count() == 1
+
+
+def test_overlap_is_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Made-up split: keys 0 to 99 occur on both sides, the others on one; every tenth row is fraud.
+    split = spark.range(1000).selectExpr("if(id < 900, id, id - 900) AS row_id", "int(id % 10 = 0) AS fraud", "if(id < 900, 'train', 'test') AS split")
+    split = split.unionByName(spark.range(5000, 5020).selectExpr("id AS row_id", "int(id % 10 = 0) AS fraud", "'test' AS split"))
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 50)
+    found = reports.train_test_overlap(split)
+    assert "hashpartitioning(row_id" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert ", 21), REPARTITION_BY_NUM" in plan
+    assert tuple(found.first()) == (120, 12, 100, 10)
