@@ -159,6 +159,7 @@ def test_graph_model_ranks_fraud_first(spark, sf0001):
         ("fraud_classifier", {"row_id"}),
         ("split_then_fit", {"row_id"}),
         ("balance", {"row_id"}),
+        ("merchant_risk_features", {"row_id", "merchant"}),
     ],
 )
 def test_only_identifiers_that_a_job_reads_are_staged(spark, sf0001, tmp_path, monkeypatch, job, identifiers):
