@@ -28,6 +28,8 @@ from payprep.functions import seeded_hash
 # Rows per hash bucket the bucket count aims at; bounds every ranking sort.
 TARGET_BUCKET_ROWS = 1 << 17
 MAX_BUCKET_BITS = 22
+# Draws that one task joins with the rows they pick.
+DRAWS_PER_TASK = 500_000
 HASH_BITS = 63
 
 STRATEGIES = ("oversample", "undersample")
@@ -191,6 +193,9 @@ def oversample(
         draws = spark.range(1, deficit + 1, numPartitions=parts).withColumnRenamed("id", copy_col)
         # The rank follows from the draw's number, so only numbers are shuffled.
         rank = F.lit(1) + F.pmod(seeded_hash(seed, "over", F.lit(str(c)), F.col(copy_col)), F.lit(n_c))
+        tasks = math.ceil(deficit / DRAWS_PER_TASK)
+        if tasks > 1:
+            draws = draws.repartition(max(tasks, spark.sparkContext.defaultParallelism), rank)
         drawn = draws.join(ranked.where(F.col(label) == F.lit(c)), rank == F.col("_rank"))
         copies = drawn if copies is None else copies.unionByName(drawn)
     return originals.select(*_with_copy(cols, key_cols, copy_col)).unionByName(

@@ -171,3 +171,11 @@ def test_row_ids_are_given_in_tasks_of_bounded_size(spark, monkeypatch):
 
     monkeypatch.setattr(rowid, "ROWS_PER_TASK", 100)
     assert assign_row_ids(spark.range(3000)).rdd.getNumPartitions() == 30
+
+
+def test_draws_are_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(smp, "DRAWS_PER_TASK", 10, raising=False)
+    out = smp.oversample(_frame(spark, {0: 230, 1: 20}))
+    assert "_rank" not in out.columns
+    assert ", 21), REPARTITION_BY_NUM" in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.fraud: r["count"] for r in out.groupBy("fraud").count().collect()} == {0: 230, 1: 230}
