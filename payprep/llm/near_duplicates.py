@@ -15,7 +15,10 @@ No group is ever expanded into all its pairs. Equal sets become one node. In
 each band a node is compared with one representative; whoever is linked through
 representatives needs no further comparison. Where a band still holds several
 components, their members are linked to their nearest, and what is apart even
-then is compared in blocks, by bitmaps that leave few pairs for the full sets.
+then is compared, by bitmaps that leave few pairs for the full sets. In a large
+group, members are described by what sets them apart from its representative:
+a link that it does not bring about needs such differences in common, and rare
+ones among them, by which the members are joined.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payprep.llm.stages import staged
@@ -311,6 +314,39 @@ def _within_bands(placed: DataFrame, nodes: DataFrame, percent: int, nearest: bo
     return pairs.select("a", "b").distinct()
 
 
+def pairs_by_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of different components around a centre, with every pair that shares ``percent`` of its union.
+
+    ``members`` holds (doc_id, component, centre), where whoever is similar to
+    the centre is in its component. ``sets`` holds the shingles of both.
+
+    Two sets differ by what sets each apart from the centre, less twice what
+    these differences have in common. So if one of them is not similar to the
+    centre, a similar pair must have a certain number of differences in common,
+    and thus one among the rarest of each. Only those are joined.
+    """
+    more, less = 100 + percent, 100 - percent  # similar: more * differing <= less * (sum of both sizes)
+    own = sets.select("doc_id", "shingles")
+    centres = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("middle"))
+    apart = F.concat(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
+    rows = members.join(own, "doc_id").join(centres, "centre").select("centre", "doc_id", "component", apart.alias("apart"), F.size("shingles").alias("size"), (less * F.size("middle")).alias("slack"))
+    rows = rows.withColumn("n", F.size("apart")).withColumn("excess", more * F.col("n") - less * F.col("size")).withColumn("near", F.col("excess") <= F.col("slack"))
+    # The fewest common differences with a partner far from the centre, and with one near it.
+    with_far = F.floor((F.col("excess") + F.col("slack")) / (2 * more)) + 1
+    with_near = F.greatest(F.lit(1), F.ceil((F.col("excess") - F.col("slack")) / 200))
+    rows = rows.withColumn("for_far", F.col("n") - with_far + 1).withColumn("for_near", F.when(F.col("near"), 0).otherwise(F.col("n") - with_near + 1))
+    listed = rows.select("centre", "doc_id", "component", "near", "for_far", "for_near", F.explode("apart").alias("shingle"))
+    listed = staged(listed, "differences")
+    common = listed.groupBy("centre", "shingle").agg(F.count("*").alias("having"))
+    rarest = F.row_number().over(Window.partitionBy("centre", "doc_id").orderBy("having", "shingle"))
+    placed = listed.join(common, ["centre", "shingle"]).withColumn("place", rarest)
+    placed = staged(placed.where("having > 1 and place <= greatest(for_far, for_near)"), "rare-differences")
+    one, other = placed.where("not near").alias("one"), placed.where("place <= for_far").alias("other")
+    reached = F.expr("one.component != other.component and if(other.near, one.place <= one.for_near, one.place <= one.for_far)")
+    met = one.join(other, (F.col("one.centre") == F.col("other.centre")) & (F.col("one.shingle") == F.col("other.shingle")) & reached)
+    return met.select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
+
+
 def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add the component of every member; one without links is its own."""
     return members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -336,15 +372,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # An original agrees with its edited copies more often than they do with
     # each other, so the member with the most company represents a group.
     company = staged(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
-    centres = members.join(company, "doc_id").groupBy("band", "value").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("centre"))
+    centres = staged(members.join(company, "doc_id").groupBy("band", "value").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("centre")), "centres")
     stars = members.join(centres, ["band", "value"]).where("doc_id != centre")
     stars = stars.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     likely = staged(likely_pairs(stars, nodes, percent / 100), "likely")
     links = staged(confirmed(likely, staged(shingle_sets(docs, likely), "sets"), percent), "links")
 
-    # Linking everyone to their nearest joins most of what a large group still
-    # has apart. Whoever has a likely partner at all has a nearest one, so the
+    # Large groups are searched by differences from their centres, which is complete.
+    placed = _placed(members, staged(connected_components(links, folder), "components"))
+    large = placed.where(F.col("n") > BLOCK)
+    parted = large.groupBy("band", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").join(centres, ["band", "value"])
+    around = staged(large.join(parted, ["band", "value"]).select("doc_id", "component", "centre").distinct(), "around")
+    sets = staged(shingle_sets(docs, around.select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))), "sets")
+    likely = staged(likely_pairs(pairs_by_differences(around, sets, percent), nodes, percent / 100), "likely")
+    links = staged(links.unionByName(confirmed(likely, sets, percent)), "links")
+
+    # Linking everyone to their nearest joins most of what the other groups still
+    # have apart. Whoever has a likely partner at all has a nearest one, so the
     # last comparison, which is complete, needs no other documents.
+    members = members.where(F.col("n") <= BLOCK)
     placed = _placed(members, staged(connected_components(links, folder), "components"))
     nearest = staged(_within_bands(placed, nodes, percent, nearest=True), "nearest")
     sets = staged(shingle_sets(docs, nearest), "sets")

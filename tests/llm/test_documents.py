@@ -90,6 +90,43 @@ def test_copies_around_the_threshold_match_comparison_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
 
 
+def test_large_groups_are_searched_without_meeting_in_blocks(spark, monkeypatch):
+    draw = random.Random(12)
+    original = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(200):  # made-up copies with words changed, left out or added, some alike
+        copy = list(original)
+        for at in draw.sample(range(150), i % 9):
+            copy[at] = draw.choice([f"new{draw.randrange(3)}", "", f"w{at} more"])
+        rows.append((i, " ".join(copy)))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    compared, within = [], near_duplicates._within_bands
+
+    def watched(placed, *args, **kwargs):
+        compared.append(placed.groupBy("band", "value").count().agg(F.max("count")).first()[0] or 0)
+        return within(placed, *args, **kwargs)
+
+    monkeypatch.setattr(near_duplicates, "_within_bands", watched)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == groups_by_all_pairs(rows)
+    assert max(compared) <= 8
+
+
+def test_differences_from_a_centre_find_every_similar_pair(spark):
+    draw = random.Random(13)
+    sets = {0: set(range(60))}
+    for i in range(1, 150):  # made-up sets around the first one, many just too different from it
+        gone, new = draw.sample(range(60), draw.randrange(14)), draw.sample(range(60, 90), draw.randrange(14))
+        sets[i] = (sets[0] - set(gone)) | set(new)
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    near = {0} | {b for a, b in similar if a == 0}
+    members = spark.createDataFrame([(i, 0 if i in near else i, 0) for i in sets], "doc_id long, component long, centre long")
+    frame = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "doc_id long, shingles array<long>")
+    wanted = {(a, b) for a, b in similar if not (a in near and b in near)}
+    assert len(wanted) > 20
+    assert wanted <= {tuple(r) for r in near_duplicates.pairs_by_differences(members, frame, 75).collect()}
+
+
 def test_parity_bitmaps_never_differ_more_than_their_sets():
     draw = np.random.default_rng(4)
     for n in (1, 40, 3000):
